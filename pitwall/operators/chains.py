@@ -30,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.workspace import ensure_checkpointing
+from pitwall.workspace import ensure_checkpointing, materialize, new_work_dir
 
 MAX_LEVELS = 10_000
 PAIR = ["source", "target"]
@@ -64,72 +64,65 @@ def _prepare_pairs(pairs: DataFrame) -> DataFrame:
 def _search(pairs: DataFrame, edges: DataFrame, keep_paths: bool) -> DataFrame:
     """Run the level-by-level chain search; returns completed chains.
 
-    With ``keep_paths`` each row is one chain: source, target, hops, path,
+    With ``keep_paths`` each row is one chain: source, target, hops, d, path,
     weight, delta (NULL when an edge delta is NULL). Otherwise rows aggregate
-    chains: source, target, hops, weight, chains, valid (chains with a delta)
-    and dsum (sum of their deltas). Every returned row has hops <= d + kmax;
-    d is returned per row too.
+    chains: source, target, hops, d, weight, chains, valid (chains with a
+    delta) and dsum (the sum of their deltas). d is the pair's fewest hops, and
+    every row has hops <= d + kmax.
+
+    Each level is one written table holding both the chains completed at that
+    level and the next frontier; the drivers already reached are the union of
+    the earlier frontiers.
     """
     spark = pairs.sparkSession
-    ensure_checkpointing(spark)
+    work = new_work_dir(spark, "chains")
     out_edges, into_target = _edge_views(edges)
-    out_edges = out_edges.checkpoint()
-    into_target = into_target.checkpoint()
-    todo = _prepare_pairs(pairs).checkpoint()
+    todo = materialize(_prepare_pairs(pairs), work, "pairs")
 
     start = todo.select(*PAIR, F.col("source").alias("node"), F.lit(None).cast("bigint").alias("weight"))
     if keep_paths:
-        frontier = start.select(
-            *PAIR, "node", "weight", F.array().cast("array<bigint>").alias("path"), F.lit(0.0).alias("dsum")
-        )
+        state = [F.array().cast("array<bigint>").alias("path"), F.lit(0.0).alias("dsum")]
     else:
-        frontier = start.select(
-            *PAIR, "node", "weight", F.lit(1).cast("bigint").alias("chains"),
-            F.lit(1).cast("bigint").alias("valid"), F.lit(0.0).alias("dsum"),
-        )
-    frontier = frontier.checkpoint()
-    visited = frontier.select(*PAIR, "node").checkpoint()
-    # Pairs whose shortest distance is known: source, target, d, kmax.
-    found = todo.select(*PAIR, F.lit(None).cast("int").alias("d"), "kmax").limit(0).checkpoint()
-    completed = []
+        state = [
+            F.lit(1).cast("bigint").alias("chains"),
+            F.lit(1).cast("bigint").alias("valid"),
+            F.lit(0.0).alias("dsum"),
+        ]
+    frontier = materialize(start.select(*PAIR, "node", "weight", *state), work, "level-0")
+    reached = [frontier.select(*PAIR, "node")]
+    ends_so_far: list[DataFrame] = []
 
-    level = 0
-    while True:
-        if level > MAX_LEVELS:
-            raise RuntimeError("chain search exceeded its level limit")
+    for level in range(MAX_LEVELS):
         hops = level + 1
         touching = frontier.join(into_target, ["node", "target"], "left")
-        ends = touching.where(F.col("t_laps").isNotNull())
-        new_found = (
-            ends.select(*PAIR).distinct()
-            .join(found.select(*PAIR), PAIR, "left_anti")
-            .join(todo, PAIR)
-            .select(*PAIR, F.lit(hops).alias("d"), "kmax")
-        )
-        found = found.unionByName(new_found).checkpoint()
         weight = F.least(F.col("weight"), F.col("t_laps"))
-        ok_delta = F.col("t_delta").isNotNull() & F.col("dsum").isNotNull()
+        ends = touching.where(F.col("t_laps").isNotNull())
         if keep_paths:
             ends = ends.select(
-                *PAIR, F.lit(hops).alias("hops"), F.array_append("path", F.col("target")).alias("path"),
-                weight.alias("weight"), F.when(ok_delta, F.col("dsum") + F.col("t_delta")).alias("delta"),
+                *PAIR, F.array_append("path", F.col("target")).alias("path"), weight.alias("weight"),
+                F.when(F.col("t_delta").isNotNull() & F.col("dsum").isNotNull(), F.col("dsum") + F.col("t_delta"))
+                .alias("dsum"),
             )
         else:
+            has = F.col("t_delta").isNotNull()
             ends = ends.select(
-                *PAIR, F.lit(hops).alias("hops"), weight.alias("weight"), "chains",
-                F.when(F.col("t_delta").isNotNull(), F.col("valid")).otherwise(F.lit(0)).cast("bigint").alias("valid"),
-                F.when(F.col("t_delta").isNotNull(), F.col("dsum") + F.col("valid") * F.col("t_delta"))
-                .otherwise(F.lit(0.0)).alias("dsum"),
+                *PAIR, weight.alias("weight"), "chains",
+                F.when(has, F.col("valid")).otherwise(F.lit(0)).cast("bigint").alias("valid"),
+                F.when(has, F.col("dsum") + F.col("valid") * F.col("t_delta")).otherwise(F.lit(0.0)).alias("dsum"),
             )
-        ends = ends.join(found, PAIR).where(F.col("hops") <= F.col("d") + F.col("kmax")).drop("kmax")
-        completed.append(ends.checkpoint())
+        ends = ends.withColumn("hops", F.lit(hops))
+        known = ends.select(*PAIR, "hops")
+        for earlier in ends_so_far:
+            known = known.unionByName(earlier.select(*PAIR, "hops"))
+        found = known.groupBy(*PAIR).agg(F.min("hops").alias("d")).join(todo, PAIR)
 
-        # Expand: drivers next to the target stop, except the source itself.
-        movers = touching.where(F.col("t_laps").isNull() | (F.col("node") == F.col("source")))
+        # Drivers next to the target complete and stop, except the source itself.
         movers = (
-            movers.join(found, PAIR, "left")
+            touching.where(F.col("t_laps").isNull() | (F.col("node") == F.col("source")))
+            .drop("t_laps", "t_delta")
+            .join(found, PAIR, "left")
             .where(F.col("d").isNull() | (F.lit(hops + 1) <= F.col("d") + F.col("kmax")))
-            .drop("d", "kmax", "t_laps", "t_delta")
+            .drop("d", "kmax")
         )
         stepped = movers.join(out_edges, "node").where(F.col("next") != F.col("target"))
         new_weight = F.least(F.col("weight"), F.col("e_laps")).alias("weight")
@@ -140,28 +133,42 @@ def _search(pairs: DataFrame, edges: DataFrame, keep_paths: bool) -> DataFrame:
                 (F.col("dsum") + F.col("e_delta")).alias("dsum"),
             )
         else:
+            has = F.col("e_delta").isNotNull()
             stepped = stepped.select(
                 *PAIR, F.col("next").alias("node"), new_weight, "chains",
-                F.when(F.col("e_delta").isNotNull(), F.col("valid")).otherwise(F.lit(0)).cast("bigint").alias("valid"),
-                F.when(F.col("e_delta").isNotNull(), F.col("dsum") + F.col("valid") * F.col("e_delta"))
-                .otherwise(F.lit(0.0)).alias("dsum"),
+                F.when(has, F.col("valid")).otherwise(F.lit(0)).cast("bigint").alias("valid"),
+                F.when(has, F.col("dsum") + F.col("valid") * F.col("e_delta")).otherwise(F.lit(0.0)).alias("dsum"),
             )
-        stepped = stepped.join(visited, [*PAIR, "node"], "left_anti")
+        seen = reached[0]
+        for more in reached[1:]:
+            seen = seen.unionByName(more)
+        stepped = stepped.join(seen, [*PAIR, "node"], "left_anti")
         if not keep_paths:
             stepped = stepped.groupBy(*PAIR, "node", "weight").agg(
                 F.sum("chains").alias("chains"), F.sum("valid").alias("valid"), F.sum("dsum").alias("dsum")
             )
-        stepped = stepped.checkpoint()
-        if stepped.isEmpty():
+        cols = stepped.columns
+        level_rows = ends.select(
+            F.lit(True).alias("_end"), *[F.lit(None).cast("bigint").alias("node") if c == "node" else F.col(c) for c in cols],
+            "hops",
+        ).unionByName(stepped.select(F.lit(False).alias("_end"), *cols, F.lit(None).cast("int").alias("hops")))
+        level_rows = materialize(level_rows, work, f"level-{hops}")
+        ends_so_far.append(level_rows.where(F.col("_end")).drop("_end", "node"))
+        frontier = level_rows.where(~F.col("_end")).drop("_end", "hops")
+        if frontier.isEmpty():
             break
-        visited = visited.unionByName(stepped.select(*PAIR, "node").distinct()).checkpoint()
-        frontier = stepped
-        level += 1
+        reached.append(frontier.select(*PAIR, "node"))
+    else:
+        raise RuntimeError("chain search exceeded its level limit")
 
-    result = completed[0]
-    for part in completed[1:]:
+    result = ends_so_far[0]
+    for part in ends_so_far[1:]:
         result = result.unionByName(part)
-    return result
+    d = result.groupBy(*PAIR).agg(F.min("hops").alias("d"))
+    out = result.join(d, PAIR)
+    if keep_paths:
+        out = out.withColumnRenamed("dsum", "delta")
+    return out
 
 
 def chain_paths(pairs: DataFrame, edges: DataFrame) -> DataFrame:
@@ -225,29 +232,33 @@ def simple_paths(pairs: DataFrame, edges: DataFrame, extra_hops: int = 1) -> Dat
     from pitwall.operators.graph import hop_distances
 
     spark = pairs.sparkSession
-    ensure_checkpointing(spark)
-    todo = pairs.where(F.col("source") != F.col("target")).select(*PAIR).distinct().checkpoint()
+    work = new_work_dir(spark, "simple-paths")
+    todo = materialize(pairs.where(F.col("source") != F.col("target")).select(*PAIR).distinct(), work, "pairs")
     forward = hop_distances(todo.select("source").distinct(), edges)
-    bound = (
-        todo.join(forward.withColumnRenamed("node", "target"), PAIR)
-        .select(*PAIR, (F.col("hops") + F.lit(int(max(extra_hops, 0)))).alias("limit"))
-        .checkpoint()
+    bound = materialize(
+        todo.join(forward.withColumnRenamed("node", "target"), PAIR).select(
+            *PAIR, (F.col("hops") + F.lit(int(max(extra_hops, 0)))).alias("limit")
+        ),
+        work,
+        "bounds",
     )
     reversed_edges = edges.select(
         F.col("rivalId").alias("driverId"), F.col("driverId").alias("rivalId"), "laps", "deltaPerLap"
     )
-    to_target = (
-        hop_distances(todo.select(F.col("target").alias("source")).distinct(), reversed_edges)
-        .select(F.col("source").alias("target"), "node", F.col("hops").alias("togo"))
-        .checkpoint()
+    to_target = materialize(
+        hop_distances(todo.select(F.col("target").alias("source")).distinct(), reversed_edges).select(
+            F.col("source").alias("target"), "node", F.col("hops").alias("togo")
+        ),
+        work,
+        "to-target",
     )
-    out_edges = edges.select(F.col("driverId").alias("node"), F.col("rivalId").alias("next")).checkpoint()
+    out_edges = edges.select(F.col("driverId").alias("node"), F.col("rivalId").alias("next"))
     frontier = bound.select(
         *PAIR, "limit", F.col("source").alias("node"), F.array().cast("array<bigint>").alias("path"),
         F.lit(0).alias("hops"),
-    ).checkpoint()
+    )
     done = []
-    for _ in range(MAX_LEVELS):
+    for level in range(1, MAX_LEVELS + 1):
         step = (
             frontier.join(out_edges, "node")
             .where((F.col("next") != F.col("source")) & ~F.array_contains("path", F.col("next")))
@@ -256,15 +267,17 @@ def simple_paths(pairs: DataFrame, edges: DataFrame, extra_hops: int = 1) -> Dat
                 F.array_append("path", F.col("next")).alias("path"), (F.col("hops") + 1).alias("hops"),
             )
         )
-        arrived = step.where(F.col("node") == F.col("target")).select(*PAIR, "path", "hops").checkpoint()
-        done.append(arrived)
-        frontier = (
+        at_target = step.where(F.col("node") == F.col("target")).withColumn("_end", F.lit(True))
+        onward = (
             step.where(F.col("node") != F.col("target"))
             .join(to_target, ["target", "node"])
             .where(F.col("hops") + F.col("togo") <= F.col("limit"))
             .drop("togo")
-            .checkpoint()
+            .withColumn("_end", F.lit(False))
         )
+        rows = materialize(at_target.unionByName(onward), work, f"level-{level}")
+        done.append(rows.where(F.col("_end")).select(*PAIR, "path", "hops"))
+        frontier = rows.where(~F.col("_end")).drop("_end")
         if frontier.isEmpty():
             break
     else:

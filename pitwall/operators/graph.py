@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.workspace import ensure_checkpointing
+from pitwall.workspace import materialize, new_work_dir
 
 MAX_LEVELS = 10_000
 
@@ -25,67 +25,68 @@ def hop_distances(sources: DataFrame, edges: DataFrame) -> DataFrame:
 
     sources: one column ``source``. Out: source, node, hops (>= 1); the source
     itself and unreachable nodes are not listed. A breadth-first search from all
-    sources at once; it stops when no source reaches a new node.
+    sources at once, one written table per level; it stops when no source
+    reaches a new node.
     """
     spark = sources.sparkSession
-    ensure_checkpointing(spark)
-    adj = _adjacency(edges).checkpoint()
-    frontier = sources.select("source", F.col("source").alias("node")).distinct().checkpoint()
-    reached = frontier.withColumn("hops", F.lit(0))
-    level = 0
-    while True:
-        level += 1
-        if level > MAX_LEVELS:
-            raise RuntimeError("hop search exceeded its level limit")
+    work = new_work_dir(spark, "hops")
+    adj = _adjacency(edges)
+    frontier = materialize(sources.select("source", F.col("source").alias("node")).distinct(), work, "level-0")
+    levels = [frontier.withColumn("hops", F.lit(0))]
+    for level in range(1, MAX_LEVELS + 1):
+        seen = levels[0].select("source", "node")
+        for more in levels[1:]:
+            seen = seen.unionByName(more.select("source", "node"))
         step = (
             frontier.join(adj, "node")
             .select("source", F.col("next").alias("node"))
-            .join(reached.select("source", "node"), ["source", "node"], "left_anti")
             .distinct()
-            .checkpoint()
+            .join(seen, ["source", "node"], "left_anti")
         )
+        step = materialize(step, work, f"level-{level}")
         if step.isEmpty():
             break
-        reached = reached.unionByName(step.withColumn("hops", F.lit(level))).checkpoint()
+        levels.append(step.withColumn("hops", F.lit(level)))
         frontier = step
-    return reached.where(F.col("hops") > 0).select("source", "node", F.col("hops").cast("int"))
+    else:
+        raise RuntimeError("hop search exceeded its level limit")
+    result = levels[1] if len(levels) > 1 else levels[0].limit(0)
+    for more in levels[2:]:
+        result = result.unionByName(more)
+    return result.select("source", "node", F.col("hops").cast("int"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the smallest driverId of its component.
 
     Min-label propagation over both edge directions; one round per level of the
-    graph's diameter, each round checkpointed. Out: driverId, componentId, size.
+    graph's diameter, each round a written table. Out: driverId, componentId, size.
     """
     spark = edges.sparkSession
-    ensure_checkpointing(spark)
-    links = (
+    work = new_work_dir(spark, "components")
+    links = materialize(
         edges.select(F.col("driverId").alias("a"), F.col("rivalId").alias("b"))
         .unionByName(edges.select(F.col("rivalId").alias("a"), F.col("driverId").alias("b")))
         .where(F.col("a") != F.col("b"))
-        .distinct()
-        .checkpoint()
-    )
-    labels = (
-        links.select(F.col("a").alias("node"))
-        .distinct()
-        .withColumn("label", F.col("node"))
-        .checkpoint()
+        .distinct(),
+        work,
+        "links",
     )
-    for _ in range(MAX_LEVELS):
+    labels = links.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
+    for rnd in range(MAX_LEVELS):
         offers = (
             links.join(labels.withColumnRenamed("node", "a"), "a")
             .groupBy(F.col("b").alias("node"))
             .agg(F.min("label").alias("offer"))
         )
-        updated = (
-            labels.join(offers, "node", "left")
-            .select("node", F.least("label", "offer").alias("label"), (F.col("offer") < F.col("label")).alias("_moved"))
-            .checkpoint()
+        updated = labels.join(offers, "node", "left").select(
+            "node",
+            F.least("label", "offer").alias("label"),
+            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("_moved"),
         )
-        moved = updated.where(F.col("_moved")).limit(1).count()
+        updated = materialize(updated, work, f"round-{rnd}")
         labels = updated.select("node", "label")
-        if moved == 0:
+        if updated.where(F.col("_moved")).isEmpty():
             break
     else:
         raise RuntimeError("component labelling exceeded its round limit")

@@ -122,9 +122,9 @@ def trial_orders(members: DataFrame, trials: int = 100_000, seed: int = 42) -> D
 
 def _trial_rows(tables: DataFrame, trials: int, seed: int) -> DataFrame:
     blocks = _spread_blocks(tables, trials)
-    lo = F.col("block") * F.lit(BLOCK_TRIALS)
-    hi = F.least(lo + F.lit(BLOCK_TRIALS), F.lit(int(trials))) - 1
-    rows = blocks.select("*", F.explode(F.sequence(lo, hi)).cast("int").alias("trial"))
+    lo = (F.col("block") * F.lit(BLOCK_TRIALS)).cast("int")
+    hi = (F.least(lo + F.lit(BLOCK_TRIALS), F.lit(int(trials))) - 1).cast("int")
+    rows = blocks.select("*", F.explode(F.sequence(lo, hi)).alias("trial"))
     keyed = F.transform(
         F.sequence(F.lit(0), F.col("n") - 1),
         lambda i: F.struct(

@@ -196,3 +196,14 @@ def validate_lap_times(spark: SparkSession, data_dir: str, out_dir: str | None =
 def edges_for(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored edge table for ``data_dir`` (see ``stored_edges``)."""
     return stored_edges(spark, data_dir)
+
+
+def upsert_teammate_lap_deltas(
+    spark: SparkSession, data_dir: str, races_per_batch: int = 500, store_dir: str | None = None
+) -> DataFrame:
+    """Merge the races into a stored edge table in ascending batches; return the stored edges."""
+    from pitwall.streaming.upsert import upsert_in_batches
+
+    store_dir = store_dir or new_work_dir(spark, "upsert")
+    results, laps = tables(spark, data_dir, "race_results", "lap_times")
+    return upsert_in_batches(spark, results, laps, store_dir, races_per_batch)

@@ -105,25 +105,41 @@ def _rank_members(
     return ranking.mean_positions(table_rows, trials, seed)
 
 
+def first_rankable_roster(rosters: DataFrame, drivers: DataFrame, edges: DataFrame) -> int:
+    """The smallest rosterId without a blocking problem; ValueError when none can be ranked."""
+    blocked = (
+        roster_problems(rosters, drivers, edges).where(F.col("problem").isin(*BLOCKING)).select("rosterId").distinct()
+    )
+    row = rosters.join(blocked, "rosterId", "left_anti").agg(F.min("rosterId")).first()
+    if row[0] is None:
+        raise ValueError("no roster can be ranked")
+    return int(row[0])
+
+
 def rank_roster(
     spark: SparkSession,
     data_dir: str,
-    roster_id: int = 1,
+    roster_id: int | None = None,
     trials: int = 100_000,
     seed: int = 42,
     out_dir: str | None = None,
+    edges_path: str | None = None,
 ) -> DataFrame:
     """Rank one roster; writes ``ranking.csv`` (driverRef,meanPosition, best first).
 
+    Uses the stored edge table at ``edges_path`` when given, else builds one.
+    Without ``roster_id`` the lowest-numbered roster that can be ranked is used.
     Fails naming them when a member has no edge or two members have no chain.
     Out: driverId, driverRef, meanPosition.
     """
     out_dir = out_dir or new_work_dir(spark, "rank-roster")
     rosters, drivers = tables(spark, data_dir, "rosters", "drivers")
+    edges = spark.read.parquet(edges_path) if edges_path else stored_edges(spark, data_dir, out_dir)
+    if roster_id is None:
+        roster_id = first_rankable_roster(rosters, drivers, edges)
     members = ranking.roster_members(rosters.where(F.col("rosterId") == F.lit(int(roster_id))))
     if members.isEmpty():
         raise ValueError(f"roster {roster_id} has no members")
-    edges = stored_edges(spark, data_dir, out_dir)
     means = _rank_members(spark, members, edges, trials, seed, out_dir)
     ranked = lookup.resolve_ids_to_refs(means, drivers, "driverId", "driverRef").select(
         "driverId", "driverRef", "meanPosition"
@@ -164,7 +180,7 @@ def rank_ref_list(
 
 
 def write_ranking_csv_job(
-    spark: SparkSession, data_dir: str, roster_id: int = 1, trials: int = 100_000, seed: int = 42,
+    spark: SparkSession, data_dir: str, roster_id: int | None = None, trials: int = 100_000, seed: int = 42,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Rank one roster, write its CSV and return the file read back in file order."""

@@ -47,3 +47,15 @@ def ensure_checkpointing(spark: SparkSession) -> None:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unused folder path under the checkpoint base for one run's tables."""
     return f"{checkpoint_base(spark)}/pitwall-work/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, work_dir: str, name: str):
+    """Write ``df`` as a table under ``work_dir`` and read it back.
+
+    Used between the levels of iterative searches: it cuts the lineage in one
+    job, and a lost executor re-reads the table instead of recomputing every
+    earlier level.
+    """
+    path = f"{work_dir}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
