@@ -2,9 +2,11 @@
 
 Race results are static, so every entry's cutoff is known up front. A lap row
 counts toward its entry's comparable time exactly when lap <= cutoff, and the
-comparable time is a sum, so each micro-batch only adds per-entry partial sums
-to a log. After each batch the edges are rebuilt from those per-entry sums,
-which hold one row per entry and batch instead of one per lap.
+comparable time is a sum, so each micro-batch only adds per-entry partial sums.
+The state is a versioned table of per-entry sums: each batch folds its partial
+sums into the previous version, so the state holds one row per entry however
+many batches have passed, and a replayed batch rewrites its own version from
+the same inputs. The edges are rebuilt from that state after each batch.
 """
 
 from __future__ import annotations
@@ -15,12 +17,9 @@ from pyspark.sql import functions as F
 from pitwall.operators.deltas import pair_race_deltas, pool_deltas
 from pitwall.operators.entries import ENTRY_KEY, team_cutoffs
 from pitwall.streaming.laps import LAP_SCHEMA
-from pitwall.streaming.versions import latest_version, read_log, write_batch, write_version
+from pitwall.streaming.versions import latest_version, write_version
 from pitwall.workspace import materialize
 
-SUMS_SCHEMA = "raceId bigint, constructorId bigint, driverId bigint, laps int, millis bigint"
-
-
 def entry_partial_sums(laps: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Per entry, the sum of this batch's lap times up to its team's cutoff."""
     return (
@@ -32,6 +31,11 @@ def entry_partial_sums(laps: DataFrame, cutoffs: DataFrame) -> DataFrame:
     )
 
 
+def fold_sums(sums: DataFrame) -> DataFrame:
+    """One row per entry: the total of its partial sums (NULL when none was timed)."""
+    return sums.groupBy(*ENTRY_KEY, "laps").agg(F.sum("millis").cast("bigint").alias("millis"))
+
+
 def edges_from_sums(sums: DataFrame) -> DataFrame:
     """The edge table from per-entry partial sums (any number of rows per entry)."""
     times = sums.groupBy(*ENTRY_KEY, "laps").agg(F.sum("millis").cast("bigint").alias("comparableRaceTimeMillis"))
@@ -52,11 +56,15 @@ def stream_teammate_lap_deltas(
     ``on_batch(batch_id, edges)`` runs after each batch's edges are stored.
     """
     cutoffs = materialize(team_cutoffs(results), store_dir, "cutoffs")
-    log_dir = f"{store_dir}/entry_sums"
+    sums_dir = f"{store_dir}/entry_sums"
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        write_batch(entry_partial_sums(batch, cutoffs), log_dir, batch_id)
-        sums = read_log(spark, log_dir, SUMS_SCHEMA, upto=batch_id).drop("batch")
+        partial = entry_partial_sums(batch, cutoffs)
+        previous = latest_version(spark, sums_dir, before=batch_id)
+        if previous is not None:
+            partial = spark.read.parquet(previous).unionByName(partial)
+        write_version(fold_sums(partial), sums_dir, batch_id)
+        sums = spark.read.parquet(f"{sums_dir}/v={batch_id}")
         write_version(edges_from_sums(sums), f"{store_dir}/edges", batch_id)
         if on_batch is not None:
             on_batch(batch_id, spark.read.parquet(f"{store_dir}/edges/v={batch_id}"))
