@@ -26,7 +26,8 @@ def answer_requests(requests: DataFrame, drivers: DataFrame, edges: DataFrame) -
     """Answer comparison requests: requestId, fromId, toId, extraHops, status, delta.
 
     status is 'unknown_ref' when a ref does not resolve, else 'no_teammate_data'
-    when an endpoint has no edge, else 'disconnected' without a chain, else 'ok'.
+    when an endpoint has no edge, else 'disconnected' without a chain, else 'ok'
+    (with a NULL delta when every chain crosses an edge without a timed gap).
     Each distinct question is searched once, however often it is asked.
     """
     asked = resolved_requests(requests, drivers).select(
@@ -40,12 +41,12 @@ def answer_requests(requests: DataFrame, drivers: DataFrame, edges: DataFrame) -
         F.col("fromId").alias("source"), F.col("toId").alias("target"), "extraHops"
     ).distinct()
     answers = chains.compare_pairs(questions, edges).select(
-        F.col("source").alias("fromId"), F.col("target").alias("toId"), "extraHops", "delta"
+        F.col("source").alias("fromId"), F.col("target").alias("toId"), "extraHops", "hops", "delta"
     )
     status = (
         F.when(F.col("fromId").isNull() | F.col("toId").isNull(), F.lit("unknown_ref"))
         .when(F.col("_from_ok").isNull() | F.col("_to_ok").isNull(), F.lit("no_teammate_data"))
-        .when(F.col("delta").isNull(), F.lit("disconnected"))
+        .when(F.col("hops").isNull(), F.lit("disconnected"))
         .otherwise(F.lit("ok"))
     )
     return (
