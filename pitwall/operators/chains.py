@@ -27,12 +27,13 @@ out of both sums.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.workspace import ensure_checkpointing, materialize, new_work_dir
 
-MAX_LEVELS = 10_000
 PAIR = ["source", "target"]
 
 
@@ -92,7 +93,7 @@ def _search(pairs: DataFrame, edges: DataFrame, keep_paths: bool) -> DataFrame:
     reached = [frontier.select(*PAIR, "node")]
     ends_so_far: list[DataFrame] = []
 
-    for level in range(MAX_LEVELS):
+    for level in count():
         hops = level + 1
         touching = frontier.join(into_target, ["node", "target"], "left")
         weight = F.least(F.col("weight"), F.col("t_laps"))
@@ -158,8 +159,6 @@ def _search(pairs: DataFrame, edges: DataFrame, keep_paths: bool) -> DataFrame:
         if frontier.isEmpty():
             break
         reached.append(frontier.select(*PAIR, "node"))
-    else:
-        raise RuntimeError("chain search exceeded its level limit")
 
     result = ends_so_far[0]
     for part in ends_so_far[1:]:
@@ -258,7 +257,7 @@ def simple_paths(pairs: DataFrame, edges: DataFrame, extra_hops: int = 1) -> Dat
         F.lit(0).alias("hops"),
     )
     done = []
-    for level in range(1, MAX_LEVELS + 1):
+    for level in count(1):
         step = (
             frontier.join(out_edges, "node")
             .where((F.col("next") != F.col("source")) & ~F.array_contains("path", F.col("next")))
@@ -280,8 +279,6 @@ def simple_paths(pairs: DataFrame, edges: DataFrame, extra_hops: int = 1) -> Dat
         frontier = rows.where(~F.col("_end")).drop("_end")
         if frontier.isEmpty():
             break
-    else:
-        raise RuntimeError("path search exceeded its level limit")
     result = done[0]
     for part in done[1:]:
         result = result.unionByName(part)

@@ -8,13 +8,14 @@ counts levels; all rows stay on the executors.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.operators import components
 from pitwall.workspace import materialize, new_work_dir
 
-MAX_LEVELS = 10_000
-
 
 def _adjacency(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("driverId").alias("node"), F.col("rivalId").alias("next"))
@@ -33,7 +34,7 @@ def hop_distances(sources: DataFrame, edges: DataFrame) -> DataFrame:
     adj = _adjacency(edges)
     frontier = materialize(sources.select("source", F.col("source").alias("node")).distinct(), work, "level-0")
     levels = [frontier.withColumn("hops", F.lit(0))]
-    for level in range(1, MAX_LEVELS + 1):
+    for level in count(1):
         seen = levels[0].select("source", "node")
         for more in levels[1:]:
             seen = seen.unionByName(more.select("source", "node"))
@@ -48,8 +49,6 @@ def hop_distances(sources: DataFrame, edges: DataFrame) -> DataFrame:
             break
         levels.append(step.withColumn("hops", F.lit(level)))
         frontier = step
-    else:
-        raise RuntimeError("hop search exceeded its level limit")
     result = levels[1] if len(levels) > 1 else levels[0].limit(0)
     for more in levels[2:]:
         result = result.unionByName(more)
@@ -57,45 +56,9 @@ def hop_distances(sources: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every node with the smallest driverId of its component.
-
-    Min-label propagation over both edge directions; one round per level of the
-    graph's diameter, each round a written table. Out: driverId, componentId, size.
-    """
-    spark = edges.sparkSession
-    work = new_work_dir(spark, "components")
-    links = materialize(
-        edges.select(F.col("driverId").alias("a"), F.col("rivalId").alias("b"))
-        .unionByName(edges.select(F.col("rivalId").alias("a"), F.col("driverId").alias("b")))
-        .where(F.col("a") != F.col("b"))
-        .distinct(),
-        work,
-        "links",
-    )
-    labels = links.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-    for rnd in range(MAX_LEVELS):
-        offers = (
-            links.join(labels.withColumnRenamed("node", "a"), "a")
-            .groupBy(F.col("b").alias("node"))
-            .agg(F.min("label").alias("offer"))
-        )
-        updated = labels.join(offers, "node", "left").select(
-            "node",
-            F.least("label", "offer").alias("label"),
-            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("_moved"),
-        )
-        updated = materialize(updated, work, f"round-{rnd}")
-        labels = updated.select("node", "label")
-        if updated.where(F.col("_moved")).isEmpty():
-            break
-    else:
-        raise RuntimeError("component labelling exceeded its round limit")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("driverId"), F.col("label").alias("componentId"), F.col("size").cast("bigint")
+    """Label every node with the smallest driverId of its component. Out: driverId, componentId, size."""
+    labels = components.connected_components(edges, "driverId", "rivalId")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("driverId"), F.col("component").alias("componentId"), F.col("size").cast("bigint")
     )
-
-
-def nodes_with_edges(edges: DataFrame) -> DataFrame:
-    """Distinct driverIds that have at least one outgoing edge."""
-    return edges.select("driverId").distinct()

@@ -63,9 +63,9 @@ def comparison_matrix(members: DataFrame, edges: DataFrame, extra_hops: int = 1)
 def swap_tables(members: DataFrame, matrix: DataFrame) -> DataFrame:
     """Per roster: members and a flat n x n table, true where member i before j swaps.
 
-    A swap happens when the comparison rounded to 4 decimals is > 0; equal
-    members and ties never swap. Rosters with a missing comparison get a NULL
-    table. Out: rosterId, members, n, swap.
+    A swap happens when the comparison rounded to 4 decimals is > 0. Equal
+    members, ties and pairs whose chains have no timed gap never swap.
+    Out: rosterId, members, n, swap.
     """
     idx = members.select("rosterId", "n", F.posexplode("members").alias("i", "source"))
     jdx = members.select("rosterId", F.posexplode("members").alias("j", "target"))
@@ -75,20 +75,17 @@ def swap_tables(members: DataFrame, matrix: DataFrame) -> DataFrame:
         .select(
             "rosterId",
             (F.col("i") * F.col("n") + F.col("j")).alias("cell"),
-            F.when(F.col("source") == F.col("target"), F.lit(False))
-            .otherwise(round4("delta") > 0)
-            .alias("flip"),
+            F.coalesce((F.col("source") != F.col("target")) & (round4("delta") > 0), F.lit(False)).alias("flip"),
         )
     )
     tables = cells.groupBy("rosterId").agg(
-        F.array_sort(F.collect_list(F.struct("cell", "flip"))).alias("_cells"),
-        F.max(F.col("flip").isNull().cast("int")).alias("_missing"),
+        F.array_sort(F.collect_list(F.struct("cell", "flip"))).alias("_cells")
     )
     return members.join(tables, "rosterId").select(
         "rosterId",
         "members",
         "n",
-        F.when(F.col("_missing") == 0, F.transform("_cells", lambda c: c["flip"])).alias("swap"),
+        F.transform("_cells", lambda c: c["flip"]).alias("swap"),
     )
 
 
@@ -214,7 +211,7 @@ def _count_kernel(batches):
 
 
 def _kernel_input(tables: DataFrame, trials: int, seed: int) -> DataFrame:
-    rows = _trial_rows(tables.where(F.col("swap").isNotNull()), trials, seed)
+    rows = _trial_rows(tables, trials, seed)
     first = F.col("trial") == F.col("block") * F.lit(BLOCK_TRIALS)
     return rows.select(
         "rosterId",
@@ -226,9 +223,9 @@ def _kernel_input(tables: DataFrame, trials: int, seed: int) -> DataFrame:
 
 
 def comparator_sort(tables: DataFrame, trials: int = 100_000, seed: int = 42) -> DataFrame:
-    """Every seeded trial of every rankable roster, sorted by the swap schedule.
+    """Every seeded trial of every roster, sorted by the swap schedule.
 
-    tables: the output of ``swap_tables``; rosters with a NULL table are skipped.
+    tables: the output of ``swap_tables``.
     Out: rosterId, trial, ordering (a permutation of the members).
     """
     return _kernel_input(tables, trials, seed).mapInArrow(
@@ -335,11 +332,10 @@ def expected_positions(tables: DataFrame, seed: int = 7, tolerance: float = 0.05
     Starts are drawn inside tasks from a generator seeded by (seed, roster,
     block). Out: rosterId, driverId, expectedPosition.
     """
-    rankable = tables.where(F.col("swap").isNotNull())
-    members_total = rankable.agg(F.sum("n")).first()[0] or 0
-    max_n = rankable.agg(F.max("n")).first()[0] or 0
+    members_total = tables.agg(F.sum("n")).first()[0] or 0
+    max_n = tables.agg(F.max("n")).first()[0] or 0
     trials = uniform_trials_needed(int(max_n), int(members_total), tolerance, failure)
-    blocks = _spread_blocks(rankable.select("rosterId", "members", "n", "swap"), trials)
+    blocks = _spread_blocks(tables.select("rosterId", "members", "n", "swap"), trials)
     lo = F.col("block") * F.lit(BLOCK_TRIALS)
     counted = blocks.select(
         "rosterId", "members", "swap", "block",

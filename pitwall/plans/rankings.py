@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators import lookup, ranking
+from pitwall.operators.graph import connected_components
 from pitwall.plans.common import stored_edges, tables
 from pitwall.plans.comparisons import roster_problems
 from pitwall.sources.sinks import write_parquet_zstd, write_ranking_csv
@@ -21,10 +22,7 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
 
 
 def roster_tables(members: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:
-    """Members and swap tables of each roster, stored under ``work_dir``.
-
-    A roster whose comparisons are not all defined gets a NULL swap table.
-    """
+    """Members and swap tables of each roster, stored under ``work_dir``."""
     matrix = ranking.comparison_matrix(members, edges)
     return _stored(ranking.swap_tables(members, matrix), f"{work_dir}/roster_tables")
 
@@ -96,13 +94,15 @@ def _rank_members(
     ]
     if no_edge:
         raise ValueError(f"roster members without teammate data: {sorted(no_edge)}")
-    table_rows = roster_tables(members, edges, work_dir)
-    matrix = ranking.comparison_matrix(members, edges)
-    missing = matrix.where(F.col("delta").isNull()).select("source", "target").limit(20).collect()
-    if missing:
-        named = ", ".join(f"{r['source']}-{r['target']}" for r in missing)
-        raise ValueError(f"roster members without a chain of teammates: {named}")
-    return ranking.mean_positions(table_rows, trials, seed)
+    groups = (
+        members.select(F.explode("members").alias("driverId"))
+        .join(connected_components(edges).select("driverId", "componentId"), "driverId")
+        .groupBy("componentId").agg(F.sort_array(F.collect_list("driverId")).alias("drivers")).orderBy("componentId").collect()
+    )  # one roster's members
+    if len(groups) > 1:
+        named = "; ".join(", ".join(map(str, g["drivers"])) for g in groups)
+        raise ValueError(f"roster members without a chain of teammates between these groups: {named}")
+    return ranking.mean_positions(roster_tables(members, edges, work_dir), trials, seed)
 
 
 def first_rankable_roster(rosters: DataFrame, drivers: DataFrame, edges: DataFrame) -> int:

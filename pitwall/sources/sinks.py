@@ -15,15 +15,16 @@ def write_ranking_csv(ranking: DataFrame, path: str) -> None:
     """Write driverRef,meanPosition as one CSV file with a header, best first.
 
     Rows are ordered by meanPosition, then driverId. A ranking has one row per
-    roster member, so a single output file is small; the global sort still runs
-    distributed and only the final write is one task.
+    roster member, so one task sorts and writes it. Labels keep their spaces.
     """
     (
-        ranking.orderBy("meanPosition", "driverId")
+        ranking.coalesce(1)
+        .sortWithinPartitions("meanPosition", "driverId")
         .select("driverRef", "meanPosition")
-        .coalesce(1)
         .write.mode("overwrite")
         .option("header", True)
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )

@@ -2,8 +2,8 @@
 
 The rosters and comparisons below are made up for the tests: one roster has a
 three-way cycle, one has a tie, a comparison that only reaches zero after
-rounding, and a pair where each side beats the other; one roster has a missing
-comparison and must be skipped. Roster rows repeat on purpose.
+rounding, and a pair where each side beats the other; one roster has an
+undefined comparison, which never swaps. Roster rows repeat on purpose.
 """
 
 import hashlib
@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 
 from pitwall.operators import ranking
+from pitwall.plans import rankings
 
 SEED = 42
 TRIALS = 300
@@ -77,9 +78,31 @@ def tables(spark):
     return ranking.swap_tables(members, matrix)
 
 
-def test_missing_comparison_gives_no_table(tables):
-    nulls = {r["rosterId"] for r in tables.where("swap IS NULL").collect()}
-    assert nulls == {3}
+def test_an_undefined_comparison_never_swaps(tables):
+    table = tables.where("rosterId = 3").first()
+    assert table["members"] == [7, 8] and table["swap"] == [False, True, False, False]
+
+
+def test_a_roster_whose_only_chain_has_no_timed_gap_is_ranked(spark, scratch_dir):
+    edges = spark.createDataFrame(
+        [(1, 2, 5, None), (2, 1, 5, None), (2, 3, 5, -0.5), (3, 2, 5, 0.5)],
+        "driverId bigint, rivalId bigint, laps bigint, deltaPerLap double")
+    members = ranking.roster_members(spark.createDataFrame([(1, 1), (1, 2), (1, 3)], "rosterId bigint, driverId bigint"))
+    rows = rankings._rank_members(spark, members, edges, 50, SEED, scratch_dir).collect()
+    assert {r["driverId"] for r in rows} == {1, 2, 3}
+    assert sum(r["meanPosition"] for r in rows) == pytest.approx(3)
+
+
+def test_members_in_separate_groups_are_all_named(spark, scratch_dir):
+    pairs = [(i, i + 1) for i in range(100, 160, 2)]
+    edges = spark.createDataFrame(
+        [(a, b, 5, 0.1) for x, y in pairs for a, b in ((x, y), (y, x))],
+        "driverId bigint, rivalId bigint, laps bigint, deltaPerLap double")
+    members = ranking.roster_members(
+        spark.createDataFrame([(1, d) for p in pairs for d in p], "rosterId bigint, driverId bigint"))
+    with pytest.raises(ValueError) as failure:
+        rankings._rank_members(spark, members, edges, 50, SEED, scratch_dir)
+    assert all(str(d) in str(failure.value) for p in pairs for d in p)
 
 
 def test_trial_orders_follow_md5(spark, tables):
@@ -91,8 +114,8 @@ def test_trial_orders_follow_md5(spark, tables):
 
 def test_comparator_sort_matches_python(spark, tables):
     got = {(r["rosterId"], r["trial"]): list(r["ordering"]) for r in ranking.comparator_sort(tables, TRIALS, SEED).collect()}
-    assert {rid for rid, _ in got} == {1, 2, 4}
-    assert len(got) == 3 * TRIALS
+    assert {rid for rid, _ in got} == {1, 2, 3, 4}
+    assert len(got) == 4 * TRIALS
     for (rid, trial), ordering in got.items():
         assert ordering == bubble(starting_order(members_of(rid), trial))
 
@@ -115,7 +138,7 @@ def test_frequencies_means_and_spread(spark, tables):
     got_freq = {(r["rosterId"], r["driverId"], r["position"]): r["trials"] for r in freq.collect()}
     spread = {(r["rosterId"], r["driverId"]): r for r in ranking.spread_from_frequencies(freq).collect()}
     means = {(r["rosterId"], r["driverId"]): r["meanPosition"] for r in ranking.mean_positions(tables, TRIALS, SEED).collect()}
-    for rid in (1, 2, 4):
+    for rid in (1, 2, 3, 4):
         positions = python_positions(rid)
         n = len(members_of(rid))
         assert sum(means[(rid, d)] for d in members_of(rid)) == pytest.approx(n * (n - 1) / 2)
@@ -128,7 +151,7 @@ def test_frequencies_means_and_spread(spark, tables):
             assert row["minPosition"] == min(pos) and row["maxPosition"] == max(pos)
             if len(pos) > 1:
                 assert row["stddevPosition"] == pytest.approx(np.std(pos, ddof=1), abs=1e-9)
-    assert sum(got_freq.values()) == TRIALS * (3 + 4 + 1)
+    assert sum(got_freq.values()) == TRIALS * (3 + 4 + 2 + 1)
 
 
 def exact_expectation(rid):
@@ -143,8 +166,8 @@ def exact_expectation(rid):
 
 def test_expected_positions_within_tolerance_of_exact(spark, tables):
     got = {(r["rosterId"], r["driverId"]): r["expectedPosition"] for r in ranking.expected_positions(tables).collect()}
-    assert {rid for rid, _ in got} == {1, 2, 4}
-    for rid in (1, 2, 4):
+    assert {rid for rid, _ in got} == {1, 2, 3, 4}
+    for rid in (1, 2, 3, 4):
         exact = exact_expectation(rid)
         for d, value in exact.items():
             assert abs(got[(rid, d)] - value) <= max(0.05, 0.02 * abs(value))

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
 from pitwall.sources import csv as csvsrc
-from pitwall.sources.sinks import write_parquet_zstd
+from pitwall.plans.rankings import read_ranking_csv
+from pitwall.sources.sinks import write_parquet_zstd, write_ranking_csv
 from pitwall.sources.tables import open_table
 
 CIRCUITS = (
@@ -118,3 +119,25 @@ def test_open_table_names_a_missing_table(spark, scratch_dir):
     assert open_table(spark, scratch_dir, "drivers").count() == 2
     with pytest.raises(ValueError, match="no_such_table"):
         open_table(spark, scratch_dir, "no_such_table")
+
+
+def test_an_interrupted_conversion_is_finished(spark, scratch_dir):
+    path = write(f"{scratch_dir}/in/circuits.csv", CIRCUITS)
+    os.makedirs(f"{scratch_dir}/out/circuits/_temporary/0")
+    assert csvsrc.convert_one_csv(spark, path, f"{scratch_dir}/out") == ("circuits", True)
+    assert spark.read.parquet(f"{scratch_dir}/out/circuits").count() == 3
+
+
+def test_clock_times_stay_text(spark, scratch_dir):
+    path = write(f"{scratch_dir}/races.csv", "id,time,at\n1,13:00:00,2024-03-01 12:00:00\n2,\\N,\\N\n")
+    rows = csvsrc.read_csv(spark, path, null_marker="\\N").orderBy("id").collect()
+    assert [r["time"] for r in rows] == ["13:00:00", None]
+    assert rows[0]["at"].year == 2024
+
+
+def test_ranking_csv_keeps_labels_and_order(spark, scratch_dir):
+    rows = [(4, " abc ", 1.0), (2, "tersø", 0.5), (9, None, 2.0), (3, "Abc", 1.0), (5, 'a "b", c', 3.0)]
+    ranking = spark.createDataFrame(rows, "driverId bigint, driverRef string, meanPosition double").repartition(4)
+    write_ranking_csv(ranking, f"{scratch_dir}/ranking.csv")
+    got = [tuple(r) for r in read_ranking_csv(spark, f"{scratch_dir}/ranking.csv").collect()]
+    assert got == [("tersø", 0.5), ("Abc", 1.0), (" abc ", 1.0), (None, 2.0), ('a "b", c', 3.0)]

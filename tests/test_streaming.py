@@ -185,6 +185,33 @@ def test_remerged_race_replaces_its_contribution(spark, frames, scratch_dir):
     assert_same_edges(as_edges(upsert.stored_edge_table(spark, store)), want)
 
 
+@pytest.mark.parametrize("merge", [0, 1])
+@pytest.mark.parametrize("written", [1, 2])
+def test_a_stopped_merge_is_not_counted_twice(spark, frames, scratch_dir, monkeypatch, merge, written):
+    results, laps = frames
+    store, writes = f"{scratch_dir}/store", []
+
+    def stop_after(write):
+        def step(*args):
+            if len(writes) == written:
+                raise KeyboardInterrupt
+            writes.append(args)
+            write(*args)
+        return step
+
+    first, rest = "raceId <= 11", "raceId > 11"
+    for number, races in enumerate([first, rest]):
+        batch = results.where(races), laps.where(races)
+        if number == merge:
+            with monkeypatch.context() as m:
+                m.setattr(upsert, "write_batch", stop_after(upsert.write_batch))
+                m.setattr(upsert, "write_version", stop_after(upsert.write_version))
+                with pytest.raises(KeyboardInterrupt):
+                    upsert.merge_race_batch(spark, store, *batch)
+        upsert.merge_race_batch(spark, store, *batch)
+    assert_same_edges(as_edges(upsert.stored_edge_table(spark, store)), brute_edges(RESULTS, lap_rows()))
+
+
 def test_csv_stream_appends_each_file_once(spark, scratch_dir):
     folder, table, checkpoint = f"{scratch_dir}/landing", f"{scratch_dir}/table", f"{scratch_dir}/checkpoint"
     os.makedirs(folder)
