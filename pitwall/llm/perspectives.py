@@ -17,8 +17,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.running import with_total_before
-
 _TURN = re.compile(r"<\|start\|>(assistant|user|system)(?: (.*?))?<\|message\|>(.*?)<\|end\|>\n", re.DOTALL)
 
 
@@ -68,23 +66,21 @@ def rotate_perspectives(
 ) -> DataFrame:
     """A training text for each conversation and each of its speakers.
 
-    Speakers named in ``context`` set the scene: they are shown to all and take no part of their own. A conversation
-    of more than ``max_turns`` turns is cut into parts of that length, and a part is written for those who speak in it.
+    Speakers named in ``context`` set the scene: they are shown to all and take no part of their own. A long
+    conversation is cut into parts of ``max_turns`` turn numbers, and a part is written for those who speak in it.
     Returns the conversation's id, ``part`` (from 0), ``speaker``, ``n_turns``, ``text``, and the characters to learn
     from as the arrays ``mask_from`` and ``mask_to`` (ends excluded).
 
-    Turns go by number, NULL first; equal numbers by speaker and text, so repeated rows are repeated turns. A NULL speaker is
+    Turns go by number, NULL first; equal numbers by speaker and text, and exact repeats are one turn sent again. A NULL speaker is
     called ``unknown``, a NULL text is empty, and rows with a NULL id form one conversation.
     """
     rows = turns.select(
         F.col(conversation_column).alias("conversation"), F.col(turn_column).cast("bigint").alias("turn"),
         F.coalesce(F.col(speaker_column).cast("string"), F.lit("unknown")).alias("speaker"),
-        F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"), F.lit(1).alias("one"),
+        F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"),
     )
-    numbered = with_total_before(
-        rows, ["conversation"], ["turn", "speaker", "text"], "one", "place", piece=F.floor(F.col("turn") / max_turns))
-    parts = numbered.groupBy("conversation", F.floor(F.col("place") / max_turns).alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct("place", "speaker", "text"))).alias("turns"))
+    parts = rows.groupBy("conversation", F.coalesce(F.floor(F.col("turn") / max_turns), F.lit(0)).alias("part")).agg(
+        F.sort_array(F.collect_set(F.struct("turn", "speaker", "text"))).alias("turns"))
     kind = rows.schema["conversation"].dataType.simpleString()
     return parts.select("conversation", "part", "turns").mapInArrow(
         _rotate(context),

@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def with_total_before(
-    rows: DataFrame, groups: list[str], order: list[str], value: str, out: str, pieces: int = 512,
-    piece: Column | None = None,
+    rows: DataFrame, groups: list[str], order: list[str], value: str, out: str, pieces: int = 512
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the rows of the same group that come earlier.
 
     The order is a fixed pseudo-random one, by a hash of the columns ``order`` (ties by these
     columns). Each group is cut by that hash into ``pieces``; the totals of the pieces are summed
     first, so a task only orders the rows of single pieces. NULL forms a group like any value.
-
-    With ``piece``, a number that never falls in the order wanted, rows are ordered by it and then by ``order`` instead.
     """
     keys = [f"_group{i}" for i in range(len(groups))]
     cut = rows.withColumns({
-        "_order": F.xxhash64(*order) if piece is None else F.lit(0),
-        "_piece": F.pmod(F.xxhash64(*order), F.lit(pieces)) if piece is None else F.coalesce(piece, F.lit(-1)),
+        "_order": F.xxhash64(*order),
+        "_piece": F.pmod(F.xxhash64(*order), F.lit(pieces)),
         **{k: F.struct(F.col(g)) for k, g in zip(keys, groups)},  # a struct is never NULL, so joins match it
     })
     before = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
