@@ -62,7 +62,7 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
         .select("id", F.col("terms")[0].alias("rare"), F.get("terms", F.lit(1)).alias("next"))
     )
     wanted = ranked.select(F.explode(F.array("rare.term", "next.term")).alias("term")).where("term is not null").distinct()
-    postings = index.join(wanted, "term")
+    postings = materialize(index.join(wanted, "term"), new_work_dir(index.sparkSession, "phrases"), "rare-postings")
     first = ranked.join(postings, F.col("rare.term") == F.col("term")).select(
         "id", "next", "doc", (F.col("position") - F.col("rare.offset")).alias("start"))
     second = postings.select(F.col("term").alias("near"), F.col("doc").alias("at"), F.col("position").alias("there"))
