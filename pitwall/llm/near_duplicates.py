@@ -7,7 +7,7 @@ same for all documents (optimal densification), so short texts compare as well
 as long ones. Documents that agree in all bins of a band share a bucket.
 
 Inside a bucket only stars are compared: each member with the bucket's centre,
-not all pairs. The centre is the member with the most company in all its buckets, which
+not all pairs. Small bitmaps of the sets rule out most pairs before the sets are fetched. The centre is the member with the most company in all its buckets, which
 in a family of edited copies is the text that the others derive from. A compared
 pair is linked if its full sets are similar enough. Buckets that still hold several
 components then take further centres, in growing numbers, until these find no new link.
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.words import Words, chunks, mix, windows
@@ -31,6 +31,8 @@ BANDS, ROWS = 40, 5
 BINS = BANDS * ROWS
 #: Bits kept of an element's hash; the rest number the documents that are handled together.
 BITS = np.uint64(48)
+#: Bitmap of a set, 64 bits a column: each element flips one bit. Two sets differ in at least as many elements as their bitmaps in bits.
+MARKS = ("mark0", "mark1", "mark2", "mark3")
 
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,6 +78,24 @@ def signatures(elements: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out.reshape(n, BINS)
 
 
+def bitmaps(elements: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """The columns ``MARKS`` of each set."""
+    column, bit = (elements >> np.uint64(6)) % np.uint64(len(MARKS)), np.uint64(1) << (elements & np.uint64(63))
+    out = []
+    for i in range(len(MARKS)):
+        flips = np.zeros(len(elements) + 1, dtype=np.uint64)
+        np.bitwise_xor.accumulate(np.where(column == i, bit, np.uint64(0)), out=flips[1:])
+        out.append(flips[bounds[1:]] ^ flips[bounds[:-1]])
+    return out
+
+
+def _may_be_similar(percent: int) -> Column:
+    """Whether the sizes and bitmaps of a member and a centre leave room for enough shared elements."""
+    differ = sum((F.bit_count(F.col(m).bitwiseXOR(F.col(f"centre_{m}"))) for m in MARKS), F.lit(0))
+    return (100 * F.least("n", "m") >= percent * F.greatest("n", "m")) & (
+        (100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("m")))
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     for batch in batches:
         for at, part in chunks(batch["text"]):
@@ -92,6 +112,7 @@ def _sign(length: int):
             np.cumsum(mix(elements), out=sums[0, 1:])
             np.cumsum(mix(elements + np.uint64(1 << 50)), out=sums[1, 1:])
             whole = sums[:, bounds[1:]] - sums[:, bounds[:-1]]
+            marks = bitmaps(elements, bounds)
             bands = np.full((len(texts), BANDS), np.arange(BANDS, dtype=np.uint64))
             values = signatures(elements, bounds).reshape(len(texts), BANDS, ROWS)
             for i in range(ROWS):
@@ -100,7 +121,8 @@ def _sign(length: int):
             yield pa.RecordBatch.from_arrays([
                 rows["id"], pa.array(np.diff(bounds)), pa.array(whole[0].view(np.int64)), pa.array(whole[1].view(np.int64)),
                 pa.ListArray.from_arrays(offsets, pa.array(bands.ravel().view(np.int64))),
-            ], ["id", "n_shingles", "set_a", "set_b", "bands"])
+                *(pa.array(m.view(np.int64)) for m in marks),
+            ], ["id", "n_shingles", "set_a", "set_b", "bands", *MARKS])
 
     return run
 
@@ -158,19 +180,21 @@ def near_duplicate_groups(
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     kind = source.schema["id"].dataType.simpleString()
     signed = materialize(source.mapInArrow(
-        _sign(shingle), f"id {kind}, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>"
+        _sign(shingle), f"id {kind}, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, "
+        + ", ".join(f"{m} bigint" for m in MARKS)
     ), folder, "signatures")
 
     # documents of equal sets are linked; from here on the smallest id stands for all of them
     alike = signed.where("n_shingles > 0").groupBy("set_a", "set_b").agg(
-        F.min("id").alias("node"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
-    entries = alike.select("node", "n", F.explode("bands").alias("bucket"))
+        F.min("id").alias("node"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"),
+        *(F.first(m).alias(m) for m in MARKS))
+    entries = alike.select("node", "n", *MARKS, F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("company")).where("company > 1")
     entries = materialize(entries.join(shared, "bucket"), folder, "buckets")
     company = entries.groupBy("node").agg(F.sum("company").alias("rank"))
     texts = source.join(company.select(F.col("node").alias("id")), "id", "left_semi")
     sets = materialize(texts.mapInArrow(_sets(shingle), f"id {kind}, elements binary"), folder, "sets").dropDuplicates(["id"])
-    members = materialize(entries.join(company, "node").select("bucket", "node", "n", "rank"), folder, "members")
+    members = materialize(entries.join(company, "node").select("bucket", "node", "n", "rank", *MARKS), folder, "members")
 
     links, labels, done, centres = None, None, 0, 1
     while True:
@@ -183,10 +207,10 @@ def near_duplicate_groups(
             open_members = labelled.join(several, "bucket")
         order = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("rank"), "node"))
         chosen = open_members.withColumn("order", order).where(F.col("order") <= centres).where(F.col("order") > done).select(
-            "bucket", F.col("node").alias("centre"), F.col("n").alias("m"), F.col("component").alias("other"))
+            "bucket", F.col("node").alias("centre"), F.col("n").alias("m"), F.col("component").alias("other"),
+            *(F.col(m).alias(f"centre_{m}") for m in MARKS))
         pairs = open_members.join(chosen, "bucket").where(
-            (F.col("component") != F.col("other"))
-            & (100 * F.least("n", "m") >= percent * F.greatest("n", "m"))  # else the sets cannot be similar enough
+            (F.col("component") != F.col("other")) & _may_be_similar(percent)
         ).select(F.least("node", "centre").alias("b"), F.greatest("node", "centre").alias("a")).distinct()
         compared = (
             pairs.join(sets.select(F.col("id").alias("b"), F.col("elements").alias("right")), "b")

@@ -5,6 +5,7 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +73,19 @@ def test_groups_are_those_of_all_pairs(docs, shingle):
         (len(s), g, g == i) for i, (s, g) in enumerate(zip(sets, group))]
 
 
+def test_bitmaps_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 1 << 48, n, dtype=np.uint64)) for n in (0, 1, 5, 80, 80, 400, 9000)]
+    sets += [np.unique(np.concatenate((sets[3][:70], sets[4][:6]))), sets[5][:-40], sets[6][9:], sets[0]]
+    bounds = np.concatenate(([0], np.cumsum([len(s) for s in sets])))
+    marks = near_duplicates.bitmaps(np.concatenate(sets), bounds)
+    for a, one in enumerate(sets):
+        for b, other in enumerate(sets):
+            bits = sum(int(m[a] ^ m[b]).bit_count() for m in marks)
+            assert bits <= len(np.setxor1d(one, other))
+            assert a != b or bits == 0
+
+
 def test_scores_match_plain_counts_and_the_model_beats_them(docs):
     rows = ngram_lm.score_texts(docs.withColumn("out", F.col("doc_id") % 4 == 0), "out").collect()
     tokens = [[*_words(t, lower=True), b"\n"] for t in _texts()]
