@@ -105,6 +105,14 @@ def teammate_lap_counts(race_deltas: DataFrame) -> DataFrame:
     return race_deltas.groupBy("driverId", "rivalId").agg(F.sum("laps").cast("bigint").alias("laps"))
 
 
+def latest_lap_times(lap_times: DataFrame) -> DataFrame:
+    """The newest time of each lap: raceId, driverId, lap, milliseconds.
+
+    Reads and shuffles only these columns and recordedAt.
+    """
+    return lap_times.groupBy("raceId", "driverId", "lap").agg(F.max_by("milliseconds", "recordedAt").alias("milliseconds"))
+
+
 def latest_lap_versions(lap_times: DataFrame) -> DataFrame:
     """One lap row per (raceId, driverId, lap): the version with the greatest recordedAt.
 

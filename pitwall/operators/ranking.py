@@ -233,6 +233,23 @@ def comparator_sort(tables: DataFrame, trials: int = 100_000, seed: int = 42) ->
     )
 
 
+def sort_orders(orders: DataFrame, tables: DataFrame) -> DataFrame:
+    """Given starting orders, sorted by the swap schedule.
+
+    orders: rosterId, trial, ordering (each member once; anything else fails).
+    tables: the output of ``swap_tables``; orders of rosters without a table are left out.
+    Out: rosterId, trial, ordering.
+    """
+    rows = orders.select("rosterId", F.col("trial").cast("int"), "ordering").join(tables, "rosterId")
+    complete = F.array_sort("ordering") == F.array_sort("members")
+    places = F.transform("ordering", lambda m: (F.array_position("members", m) - 1).cast("int"))
+    wrong = F.raise_error(F.format_string("order %d of roster %d does not hold each member once", "trial", "rosterId"))
+    return rows.select(
+        "rosterId", "trial", F.when(complete, places).otherwise(wrong.cast("array<int>")).alias("_order"),
+        F.col("members").alias("_members"), F.col("swap").alias("_swap"),
+    ).mapInArrow(_sorted_orders_kernel, "rosterId bigint, trial int, ordering array<bigint>")
+
+
 def trial_positions(sorted_orders: DataFrame) -> DataFrame:
     """One row per (rosterId, trial, driverId): its zero-based position after the sort."""
     return sorted_orders.select(

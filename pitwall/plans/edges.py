@@ -58,7 +58,7 @@ def race_teammate_rivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def teammate_lap_deltas_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edges from the corrected lap feed: the latest version of each lap, repeats once."""
     results, laps = tables(spark, data_dir, "race_results", "lap_times")
-    return deltas.teammate_lap_deltas(results, deltas.latest_lap_versions(laps))
+    return deltas.teammate_lap_deltas(results, deltas.latest_lap_times(laps))
 
 
 def yearly_teammate_lap_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,21 +159,24 @@ def lap_feed_issues(lap_times: DataFrame, results: DataFrame) -> DataFrame:
     results row of that race and driver; 'no_entry': no results row for the race
     and driver; 'null_time': a row with NULL milliseconds. rows counts the key's
     lap rows. Out: raceId, driverId, lap, issue, rows.
+
+    Lap rows are dealt once, by race and driver, which serves both counts and the join.
     """
     key = ["raceId", "driverId", "lap"]
     all_cols = lap_times.columns
-    exact = lap_times.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("_copies"))
+    exact = lap_times.repartition("raceId", "driverId").groupBy(*all_cols).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = exact.groupBy(*key).agg(
         F.sum("_copies").alias("rows"),
         F.max("_copies").alias("_maxcopies"),
-        F.count_distinct(F.coalesce(F.col("milliseconds").cast("bigint"), F.lit(-(2**62)))).alias("_values"),
+        F.min("milliseconds").alias("_least"),
+        F.max("milliseconds").alias("_most"),
         F.max(F.col("milliseconds").isNull().cast("int")).alias("_nulltime"),
     )
     entry_laps = results.groupBy("raceId", "driverId").agg(F.max("laps").alias("_maxlaps"))
     flagged = per_key.join(entry_laps, ["raceId", "driverId"], "left")
     issues = F.array(
         F.when(F.col("_maxcopies") > 1, F.lit("repeated")),
-        F.when(F.col("_values") > 1, F.lit("corrected")),
+        F.when((F.col("_least") < F.col("_most")) | (F.col("_least").isNotNull() & (F.col("_nulltime") == 1)), F.lit("corrected")),
         F.when(F.col("_maxlaps").isNotNull() & (F.col("lap") > F.col("_maxlaps")), F.lit("beyond_laps")),
         F.when(F.col("_maxlaps").isNull(), F.lit("no_entry")),
         F.when(F.col("_nulltime") == 1, F.lit("null_time")),

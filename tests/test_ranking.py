@@ -120,6 +120,23 @@ def test_comparator_sort_matches_python(spark, tables):
         assert ordering == bubble(starting_order(members_of(rid), trial))
 
 
+def test_given_orders_are_sorted_as_the_schedule_says(spark, tables):
+    given = [(r, t, list(o)) for r in (1, 2, 3, 4) for t, o in enumerate(itertools.permutations(members_of(r)))]
+    orders = spark.createDataFrame(given, "rosterId bigint, trial int, ordering array<bigint>")
+    done = ranking.sort_orders(orders, tables)
+    got = {(r["rosterId"], r["trial"]): list(r["ordering"]) for r in done.collect()}
+    assert got == {(r, t): bubble(o) for r, t, o in given}
+    places = {(r["rosterId"], r["trial"], r["driverId"]): r["position"] for r in ranking.trial_positions(done).collect()}
+    assert places == {(r, t, d): i for (r, t), o in got.items() for i, d in enumerate(o)}
+
+
+@pytest.mark.parametrize("order", [[7], [7, 7], [7, 8, 9], None])
+def test_an_order_that_is_not_of_the_roster_fails(spark, tables, order):
+    orders = spark.createDataFrame([(3, 0, order)], "rosterId bigint, trial int, ordering array<bigint>")
+    with pytest.raises(Exception, match="each member once"):
+        ranking.sort_orders(orders, tables).collect()
+
+
 def test_cycle_makes_result_depend_on_start(spark, tables):
     firsts = {tuple(r["ordering"]) for r in ranking.comparator_sort(tables, TRIALS, SEED).where("rosterId = 1").collect()}
     assert len(firsts) > 1
