@@ -17,13 +17,17 @@ def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [open_table(spark, data_dir, n) for n in names]
 
 
-def stored_edges(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """The teammate edge table built from ``data_dir``, written once and read back.
+def stored_edges(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, edges_path: str | None = None
+) -> DataFrame:
+    """The teammate edge table at ``edges_path``; without one, built from ``data_dir``, written and read back.
 
     Graph searches read the edges once per level; reading a stored table keeps
     each level's plan short and lets a lost task re-read instead of re-running
     the lap-table join.
     """
+    if edges_path:
+        return spark.read.parquet(edges_path)
     work_dir = work_dir or new_work_dir(spark, "edges")
     results, laps = tables(spark, data_dir, "race_results", "lap_times")
     path = f"{work_dir}/{EDGE_TABLE}"

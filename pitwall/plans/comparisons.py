@@ -59,10 +59,10 @@ def answer_requests(requests: DataFrame, drivers: DataFrame, edges: DataFrame) -
     )
 
 
-def answer_comparison_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_comparison_requests(spark: SparkSession, data_dir: str, edges_path: str | None = None) -> DataFrame:
     """Answer every logged comparison request with a status and the chained delta."""
     requests, drivers = tables(spark, data_dir, "comparison_requests", "drivers")
-    return answer_requests(requests, drivers, stored_edges(spark, data_dir))
+    return answer_requests(requests, drivers, stored_edges(spark, data_dir, edges_path=edges_path))
 
 
 def compare_drivers_by_ref(
@@ -71,6 +71,7 @@ def compare_drivers_by_ref(
     from_ref: str = "tarrow",
     to_ref: str = "froin_søroos",
     extra_hops: int = 1,
+    edges_path: str | None = None,
 ) -> DataFrame:
     """How much faster per lap ``from_ref`` is than ``to_ref``, through chains of teammates.
 
@@ -78,7 +79,7 @@ def compare_drivers_by_ref(
     driver has no edge. One row: fromRef, toRef, delta (NULL without a chain).
     """
     (drivers,) = tables(spark, data_dir, "drivers")
-    edges = stored_edges(spark, data_dir)
+    edges = stored_edges(spark, data_dir, edges_path=edges_path)
     question = spark.createDataFrame([(from_ref, to_ref)], "fromRef string, toRef string")
     resolved = resolved_requests(question, drivers).first()
     for ref, found in ((from_ref, resolved["fromId"]), (to_ref, resolved["toId"])):
@@ -94,10 +95,10 @@ def compare_drivers_by_ref(
     return delta.select(F.lit(from_ref).alias("fromRef"), F.lit(to_ref).alias("toRef"), "delta")
 
 
-def direct_teammate_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+def direct_teammate_delta(spark: SparkSession, data_dir: str, edges_path: str | None = None) -> DataFrame:
     """Per request, the direct edge between the two resolved drivers, if any."""
     requests, drivers = tables(spark, data_dir, "comparison_requests", "drivers")
-    edges = stored_edges(spark, data_dir)
+    edges = stored_edges(spark, data_dir, edges_path=edges_path)
     r = resolved_requests(requests, drivers).select(
         "requestId", F.col("fromId").alias("driverId"), F.col("toId").alias("rivalId")
     )
@@ -106,10 +107,10 @@ def direct_teammate_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def compare_driver_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_driver_pairs(spark: SparkSession, data_dir: str, edges_path: str | None = None) -> DataFrame:
     """The chained comparison for each distinct (source, target, extraHops) of the requests."""
     requests, drivers = tables(spark, data_dir, "comparison_requests", "drivers")
-    edges = stored_edges(spark, data_dir)
+    edges = stored_edges(spark, data_dir, edges_path=edges_path)
     asked = (
         resolved_requests(requests, drivers)
         .select(
@@ -124,10 +125,10 @@ def compare_driver_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return chains.compare_pairs(asked, edges).select("source", "target", "extraHops", "delta")
 
 
-def compare_ref_pairs(spark: SparkSession, data_dir: str, extra_hops: int = 1) -> DataFrame:
+def compare_ref_pairs(spark: SparkSession, data_dir: str, extra_hops: int = 1, edges_path: str | None = None) -> DataFrame:
     """The comparison for each distinct (fromRef, toRef) of the requests, labels as typed."""
     requests, drivers = tables(spark, data_dir, "comparison_requests", "drivers")
-    edges = stored_edges(spark, data_dir)
+    edges = stored_edges(spark, data_dir, edges_path=edges_path)
     labels = resolved_requests(requests.select("fromRef", "toRef").distinct(), drivers)
     usable = (
         labels.join(_has_edge(edges, "fromId", "_s"), "fromId")
@@ -142,9 +143,11 @@ def compare_ref_pairs(spark: SparkSession, data_dir: str, extra_hops: int = 1) -
     return labels.join(answers, ["fromId", "toId"], "left").select("fromRef", "toRef", "delta")
 
 
-def compare_one_to_all(spark: SparkSession, data_dir: str, driver_id: int = 1, extra_hops: int = 1) -> DataFrame:
+def compare_one_to_all(
+    spark: SparkSession, data_dir: str, driver_id: int = 1, extra_hops: int = 1, edges_path: str | None = None
+) -> DataFrame:
     """Compare one driver with every other driver that has an edge: target, delta."""
-    edges = stored_edges(spark, data_dir)
+    edges = stored_edges(spark, data_dir, edges_path=edges_path)
     if edges.where(F.col("driverId") == F.lit(int(driver_id))).isEmpty():
         raise ValueError(f"driverId {driver_id} has no teammate data")
     targets = (
@@ -156,15 +159,15 @@ def compare_one_to_all(spark: SparkSession, data_dir: str, driver_id: int = 1, e
     return chains.compare_pairs(targets, edges).select("target", "delta")
 
 
-def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def teammate_components(spark: SparkSession, data_dir: str, edges_path: str | None = None) -> DataFrame:
     """Drivers grouped by chains of teammates: driverId, componentId, size."""
-    return graph.connected_components(stored_edges(spark, data_dir))
+    return graph.connected_components(stored_edges(spark, data_dir, edges_path=edges_path))
 
 
-def teammate_hop_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def teammate_hop_distance(spark: SparkSession, data_dir: str, edges_path: str | None = None) -> DataFrame:
     """Fewest teammate links for each distinct requested pair of different drivers with edges."""
     requests, drivers = tables(spark, data_dir, "comparison_requests", "drivers")
-    edges = stored_edges(spark, data_dir)
+    edges = stored_edges(spark, data_dir, edges_path=edges_path)
     pairs = (
         resolved_requests(requests, drivers)
         .select("fromId", "toId")
@@ -179,9 +182,9 @@ def teammate_hop_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.join(dist, ["fromId", "toId"], "left").select("fromId", "toId", "hops")
 
 
-def distances_from_driver(spark: SparkSession, data_dir: str, driver_id: int = 1) -> DataFrame:
+def distances_from_driver(spark: SparkSession, data_dir: str, driver_id: int = 1, edges_path: str | None = None) -> DataFrame:
     """Teammate-link distance from one driver to every driver it reaches: driverId, hops."""
-    edges = stored_edges(spark, data_dir)
+    edges = stored_edges(spark, data_dir, edges_path=edges_path)
     if edges.where(F.col("driverId") == F.lit(int(driver_id))).isEmpty():
         raise ValueError(f"driverId {driver_id} has no teammate data")
     source = spark.range(1).select(F.lit(int(driver_id)).cast("bigint").alias("source"))
@@ -195,36 +198,36 @@ def _roster_pairs_with_edges(rosters: DataFrame, edges: DataFrame) -> DataFrame:
     return a.join(b, "rosterId").where(F.col("source") != F.col("target"))
 
 
-def teammate_paths(spark: SparkSession, data_dir: str, extra_hops: int = 1) -> DataFrame:
+def teammate_paths(spark: SparkSession, data_dir: str, extra_hops: int = 1, edges_path: str | None = None) -> DataFrame:
     """The chains the comparison uses between roster members: source, target, path, hops."""
     (rosters,) = tables(spark, data_dir, "rosters")
-    edges = stored_edges(spark, data_dir)
+    edges = stored_edges(spark, data_dir, edges_path=edges_path)
     pairs = _roster_pairs_with_edges(rosters, edges).select("source", "target").distinct()
     asked = pairs.withColumn("extraHops", F.lit(int(extra_hops)))
     return chains.chain_paths(asked, edges).select("source", "target", "path", "hops")
 
 
-def path_scores(spark: SparkSession, data_dir: str, extra_hops: int = 1) -> DataFrame:
+def path_scores(spark: SparkSession, data_dir: str, extra_hops: int = 1, edges_path: str | None = None) -> DataFrame:
     """Each chain between roster members with its summed delta and weakest link."""
     (rosters,) = tables(spark, data_dir, "rosters")
-    edges = stored_edges(spark, data_dir)
+    edges = stored_edges(spark, data_dir, edges_path=edges_path)
     pairs = _roster_pairs_with_edges(rosters, edges).select("source", "target").distinct()
     asked = pairs.withColumn("extraHops", F.lit(int(extra_hops)))
     return chains.chain_paths(asked, edges).select("source", "target", "path", "hops", "delta", "weight")
 
 
-def simple_paths_within_bound(spark: SparkSession, data_dir: str, extra_hops: int = 1) -> DataFrame:
+def simple_paths_within_bound(spark: SparkSession, data_dir: str, extra_hops: int = 1, edges_path: str | None = None) -> DataFrame:
     """Every simple chain between roster members of at most one hop beyond the shortest."""
     (rosters,) = tables(spark, data_dir, "rosters")
-    edges = stored_edges(spark, data_dir)
+    edges = stored_edges(spark, data_dir, edges_path=edges_path)
     pairs = _roster_pairs_with_edges(rosters, edges).select("source", "target").distinct()
     return chains.simple_paths(pairs, edges, extra_hops)
 
 
-def pair_distance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_distance_histogram(spark: SparkSession, data_dir: str, edges_path: str | None = None) -> DataFrame:
     """Per roster, how many ordered member pairs lie 1, 2, 3, ... links apart (NULL: no path)."""
     (rosters,) = tables(spark, data_dir, "rosters")
-    edges = stored_edges(spark, data_dir)
+    edges = stored_edges(spark, data_dir, edges_path=edges_path)
     pairs = _roster_pairs_with_edges(rosters, edges)
     dist = graph.hop_distances(pairs.select("source").distinct(), edges).withColumnRenamed("node", "target")
     return (
@@ -234,22 +237,22 @@ def pair_distance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def roster_matrix(spark: SparkSession, data_dir: str, edges: DataFrame | None = None) -> DataFrame:
+def roster_matrix(spark: SparkSession, data_dir: str, edges_path: str | None = None) -> DataFrame:
     """All ordered pairs of distinct members in each roster with their comparison."""
     (rosters,) = tables(spark, data_dir, "rosters")
-    edges = edges if edges is not None else stored_edges(spark, data_dir)
+    edges = stored_edges(spark, data_dir, edges_path=edges_path)
     return ranking.comparison_matrix(ranking.roster_members(rosters), edges)
 
 
-def roster_comparison_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_comparison_matrix(spark: SparkSession, data_dir: str, edges_path: str | None = None) -> DataFrame:
     """rosterId, source, target, delta for every ordered member pair, both directions."""
-    return roster_matrix(spark, data_dir)
+    return roster_matrix(spark, data_dir, edges_path)
 
 
-def roster_direct_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_direct_edges(spark: SparkSession, data_dir: str, edges_path: str | None = None) -> DataFrame:
     """Edges whose two drivers are members of the same roster."""
     (rosters,) = tables(spark, data_dir, "rosters")
-    edges = stored_edges(spark, data_dir)
+    edges = stored_edges(spark, data_dir, edges_path=edges_path)
     members = rosters.select("rosterId", "driverId").distinct()
     return (
         edges.join(members, "driverId")
@@ -258,9 +261,9 @@ def roster_direct_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def asymmetric_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
+def asymmetric_comparisons(spark: SparkSession, data_dir: str, edges_path: str | None = None) -> DataFrame:
     """Roster pairs whose two comparison directions, rounded, are not opposites."""
-    m = roster_matrix(spark, data_dir).select("rosterId", "source", "target", round4("delta").alias("c"))
+    m = roster_matrix(spark, data_dir, edges_path).select("rosterId", "source", "target", round4("delta").alias("c"))
     ab = m.select("rosterId", F.col("source").alias("driverA"), F.col("target").alias("driverB"), F.col("c").alias("deltaAB"))
     ba = m.select("rosterId", F.col("target").alias("driverA"), F.col("source").alias("driverB"), F.col("c").alias("deltaBA"))
     return (
@@ -280,9 +283,9 @@ def asymmetric_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def comparison_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+def comparison_cycles(spark: SparkSession, data_dir: str, edges_path: str | None = None) -> DataFrame:
     """Three-driver cycles A beats B, B beats C, C beats A inside each roster."""
-    m = roster_matrix(spark, data_dir).where(round4("delta") < 0).select("rosterId", "source", "target").checkpoint()
+    m = roster_matrix(spark, data_dir, edges_path).where(round4("delta") < 0).select("rosterId", "source", "target").checkpoint()
     ab = m.select("rosterId", F.col("source").alias("driverA"), F.col("target").alias("driverB"))
     bc = m.select("rosterId", F.col("source").alias("driverB"), F.col("target").alias("driverC"))
     ca = m.select("rosterId", F.col("source").alias("driverC"), F.col("target").alias("driverA"))
@@ -324,10 +327,10 @@ def roster_problems(rosters: DataFrame, drivers: DataFrame, edges: DataFrame) ->
     return twice.unionByName(unknown).unionByName(no_data).unionByName(apart)
 
 
-def validate_rosters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def validate_rosters(spark: SparkSession, data_dir: str, out_dir: str | None = None, edges_path: str | None = None) -> DataFrame:
     """Roster problems, written to a side table and read back."""
     out_dir = out_dir or new_work_dir(spark, "roster-problems")
     rosters, drivers = tables(spark, data_dir, "rosters", "drivers")
     path = f"{out_dir}/roster_problems"
-    write_parquet_zstd(roster_problems(rosters, drivers, stored_edges(spark, data_dir)), path)
+    write_parquet_zstd(roster_problems(rosters, drivers, stored_edges(spark, data_dir, edges_path=edges_path)), path)
     return spark.read.parquet(path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators import deltas, entries
-from pitwall.plans.common import EDGE_TABLE, stored_edges, tables
+from pitwall.plans.common import EDGE_TABLE, tables
 from pitwall.sources.sinks import write_parquet_zstd
 from pitwall.workspace import new_work_dir
 
@@ -176,7 +176,9 @@ def lap_feed_issues(lap_times: DataFrame, results: DataFrame) -> DataFrame:
     flagged = per_key.join(entry_laps, ["raceId", "driverId"], "left")
     issues = F.array(
         F.when(F.col("_maxcopies") > 1, F.lit("repeated")),
-        F.when((F.col("_least") < F.col("_most")) | (F.col("_least").isNotNull() & (F.col("_nulltime") == 1)), F.lit("corrected")),
+        F.when(
+            (F.col("_least") < F.col("_most")) | (F.col("_least").isNotNull() & (F.col("_nulltime") == 1)), F.lit("corrected")
+        ),
         F.when(F.col("_maxlaps").isNotNull() & (F.col("lap") > F.col("_maxlaps")), F.lit("beyond_laps")),
         F.when(F.col("_maxlaps").isNull(), F.lit("no_entry")),
         F.when(F.col("_nulltime") == 1, F.lit("null_time")),
@@ -196,11 +198,6 @@ def validate_lap_times(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(path)
 
 
-def edges_for(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored edge table for ``data_dir`` (see ``stored_edges``)."""
-    return stored_edges(spark, data_dir)
-
-
 def upsert_teammate_lap_deltas(
     spark: SparkSession, data_dir: str, races_per_batch: int = 500, store_dir: str | None = None
 ) -> DataFrame:

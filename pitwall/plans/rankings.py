@@ -27,11 +27,11 @@ def roster_tables(members: DataFrame, edges: DataFrame, work_dir: str) -> DataFr
     return _stored(ranking.swap_tables(members, matrix), f"{work_dir}/roster_tables")
 
 
-def rankable_tables(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def rankable_tables(spark: SparkSession, data_dir: str, work_dir: str | None = None, edges_path: str | None = None) -> DataFrame:
     """Swap tables of every roster that has no blocking problem."""
     work_dir = work_dir or new_work_dir(spark, "rank")
     rosters, drivers = tables(spark, data_dir, "rosters", "drivers")
-    edges = stored_edges(spark, data_dir, work_dir)
+    edges = stored_edges(spark, data_dir, work_dir, edges_path)
     problems = _stored(roster_problems(rosters, drivers, edges), f"{work_dir}/roster_problems")
     blocked = problems.where(F.col("problem").isin(*BLOCKING)).select("rosterId").distinct()
     members = ranking.roster_members(rosters.join(blocked, "rosterId", "left_anti"))
@@ -44,35 +44,45 @@ def trial_orders(spark: SparkSession, data_dir: str, trials: int = 100_000, seed
     return ranking.trial_orders(ranking.roster_members(rosters), trials, seed)
 
 
-def comparator_sort(spark: SparkSession, data_dir: str, trials: int = 100_000, seed: int = 42) -> DataFrame:
+def comparator_sort(
+    spark: SparkSession, data_dir: str, trials: int = 100_000, seed: int = 42, edges_path: str | None = None
+) -> DataFrame:
     """Every trial of every rankable roster after the comparator sort."""
-    return ranking.comparator_sort(rankable_tables(spark, data_dir), trials, seed)
+    return ranking.comparator_sort(rankable_tables(spark, data_dir, edges_path=edges_path), trials, seed)
 
 
-def trial_positions(spark: SparkSession, data_dir: str, trials: int = 100_000, seed: int = 42) -> DataFrame:
+def trial_positions(
+    spark: SparkSession, data_dir: str, trials: int = 100_000, seed: int = 42, edges_path: str | None = None
+) -> DataFrame:
     """One row per (rosterId, trial, driverId) with its sorted position."""
-    return ranking.trial_positions(comparator_sort(spark, data_dir, trials, seed))
+    return ranking.trial_positions(comparator_sort(spark, data_dir, trials, seed, edges_path))
 
 
-def position_frequencies(spark: SparkSession, data_dir: str, trials: int = 100_000, seed: int = 42) -> DataFrame:
+def position_frequencies(
+    spark: SparkSession, data_dir: str, trials: int = 100_000, seed: int = 42, edges_path: str | None = None
+) -> DataFrame:
     """How often each driver finished each position across the seeded trials."""
-    return ranking.position_frequencies(rankable_tables(spark, data_dir), trials, seed)
+    return ranking.position_frequencies(rankable_tables(spark, data_dir, edges_path=edges_path), trials, seed)
 
 
-def position_spread(spark: SparkSession, data_dir: str, trials: int = 100_000, seed: int = 42) -> DataFrame:
+def position_spread(
+    spark: SparkSession, data_dir: str, trials: int = 100_000, seed: int = 42, edges_path: str | None = None
+) -> DataFrame:
     """Mean, sample standard deviation, best and worst sorted position per driver."""
-    freq = ranking.position_frequencies(rankable_tables(spark, data_dir), trials, seed)
+    freq = ranking.position_frequencies(rankable_tables(spark, data_dir, edges_path=edges_path), trials, seed)
     return ranking.spread_from_frequencies(freq)
 
 
-def mean_positions(spark: SparkSession, data_dir: str, trials: int = 100_000, seed: int = 42) -> DataFrame:
+def mean_positions(
+    spark: SparkSession, data_dir: str, trials: int = 100_000, seed: int = 42, edges_path: str | None = None
+) -> DataFrame:
     """Average sorted position of each driver over its roster's trials."""
-    return ranking.mean_positions(rankable_tables(spark, data_dir), trials, seed)
+    return ranking.mean_positions(rankable_tables(spark, data_dir, edges_path=edges_path), trials, seed)
 
 
-def expected_roster_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_roster_positions(spark: SparkSession, data_dir: str, edges_path: str | None = None) -> DataFrame:
     """Expected sorted position over uniformly random starting orders, within 0.05."""
-    return ranking.expected_positions(rankable_tables(spark, data_dir)).select(
+    return ranking.expected_positions(rankable_tables(spark, data_dir, edges_path=edges_path)).select(
         "rosterId", "driverId", "expectedPosition"
     )
 
@@ -134,7 +144,7 @@ def rank_roster(
     """
     out_dir = out_dir or new_work_dir(spark, "rank-roster")
     rosters, drivers = tables(spark, data_dir, "rosters", "drivers")
-    edges = spark.read.parquet(edges_path) if edges_path else stored_edges(spark, data_dir, out_dir)
+    edges = stored_edges(spark, data_dir, out_dir, edges_path)
     if roster_id is None:
         roster_id = first_rankable_roster(rosters, drivers, edges)
     members = ranking.roster_members(rosters.where(F.col("rosterId") == F.lit(int(roster_id))))
@@ -156,6 +166,7 @@ def rank_ref_list(
     trials: int = 100_000,
     seed: int = 42,
     out_dir: str | None = None,
+    edges_path: str | None = None,
 ) -> DataFrame:
     """Rank drivers given by label; fails naming any label that matches no driver.
 
@@ -171,7 +182,7 @@ def rank_ref_list(
     first_label = resolved.groupBy("driverId").agg(F.min_by("label", "ord").alias("driverRef"))
     members = resolved.select(F.lit(0).cast("bigint").alias("rosterId"), "driverId")
     members = ranking.roster_members(members)
-    edges = stored_edges(spark, data_dir, out_dir)
+    edges = stored_edges(spark, data_dir, out_dir, edges_path)
     means = _rank_members(spark, members, edges, trials, seed, out_dir)
     ranked = means.join(first_label, "driverId").select("driverId", "driverRef", "meanPosition")
     ranked = _stored(ranked, f"{out_dir}/ranking_table")
@@ -200,6 +211,7 @@ def rank_all_rosters(
     trials: int = 100_000,
     seed: int = 42,
     out_dir: str | None = None,
+    edges_path: str | None = None,
 ) -> DataFrame:
     """Rank every roster that can be ranked; list skipped rosters in a side table.
 
@@ -210,7 +222,7 @@ def rank_all_rosters(
     """
     out_dir = out_dir or new_work_dir(spark, "rank-all")
     rosters, drivers = tables(spark, data_dir, "rosters", "drivers")
-    edges = stored_edges(spark, data_dir, out_dir)
+    edges = stored_edges(spark, data_dir, out_dir, edges_path)
     problems = _stored(roster_problems(rosters, drivers, edges), f"{out_dir}/roster_problems")
     skipped = problems.where(F.col("problem").isin(*BLOCKING))
     write_parquet_zstd(skipped, f"{out_dir}/skipped_rosters")
