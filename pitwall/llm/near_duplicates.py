@@ -9,8 +9,11 @@ as long ones. Documents that agree in all bins of a band share a bucket.
 Inside a bucket only stars are compared: each member with the bucket's centre,
 not all pairs. Small bitmaps of the sets rule out most pairs before the sets are fetched. The centre is the member with the most company in all its buckets, which
 in a family of edited copies is the text that the others derive from. A compared
-pair is linked if its full sets are similar enough. Buckets that still hold several
-components then take further centres, in growing numbers, until these find no new link.
+pair is linked if its full sets are similar enough.
+
+Members of buckets that still hold several components are then compared exactly. Put in order
+of rarity, two similar sets share one of their first elements, so only documents that do are
+paired. No document is left out for want of company.
 """
 
 from __future__ import annotations
@@ -162,6 +165,50 @@ def _similar(percent: int):
     return run
 
 
+def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each element of each set."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            elements = _elements(batch["elements"][i])
+            node = batch["node"].take(pa.array(np.full(len(elements), i)))
+            yield pa.RecordBatch.from_arrays([node, pa.array(elements.view(np.int64))], ["node", "element"])
+
+
+def _pairs_by_rare_elements(nodes: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
+    """All pairs of ``nodes`` in different components that may be similar, as ``a`` and the smaller ``b``.
+
+    Each set is put in order of rarity. If two sets are similar, their first common element stands so early in both
+    that enough elements are left behind it; in the smaller set that is earlier still. Of an element's documents, those
+    in its main component are not paired with each other, so a large group costs no more than its size.
+    """
+    kind = nodes.schema["node"].dataType.simpleString()
+    elements = nodes.select("node").join(sets.withColumnRenamed("id", "node"), "node").mapInArrow(
+        _spread, f"node {kind}, element bigint")
+    elements = materialize(elements, folder, "elements")
+    shared = elements.groupBy("element").agg(F.count("*").alias("frequency")).where("frequency > 1")
+    own = Window.partitionBy("node")
+    # elements of one document only come first and pair nobody, so they count but are not listed
+    place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("frequency", "element")) - 1
+    early = elements.join(shared, "element").join(nodes, "node").withColumn("place", place).where(
+        100 * F.col("place") <= (100 - percent) * F.col("n")).drop("frequency")
+    early = materialize(early, folder, "early-elements")
+    main = early.groupBy("element", "component").agg(F.count("*").alias("size")).groupBy("element").agg(
+        F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("components")
+    ).where("components > 1").drop("components")
+    early = materialize(early.join(main, "element"), folder, "paired-elements")
+    others = early.where("component != main").select(
+        "element", F.col("node").alias("centre"), F.col("n").alias("m"), F.col("component").alias("other"),
+        F.col("place").alias("there"), *(F.col(m).alias(f"centre_{m}") for m in MARKS))
+    first = lambda place, size: (100 + percent) * F.col(place) <= (100 - percent) * F.col(size)
+    enough = percent * (F.col("n") + F.col("m"))
+    fits = (
+        (F.col("component") != F.col("other")) & ((100 + percent) * (F.col("n") - F.col("place")) >= enough)
+        & ((100 + percent) * (F.col("m") - F.col("there")) >= enough) & _may_be_similar(percent))
+    smaller = early.where(first("place", "n")).join(others, "element").where(fits & (F.col("n") <= F.col("m")))
+    larger = early.join(others.where(first("there", "m")), "element").where(fits & (F.col("n") > F.col("m")))
+    return smaller.union(larger).select(F.least("node", "centre").alias("b"), F.greatest("node", "centre").alias("a")).distinct()
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -196,39 +243,30 @@ def near_duplicate_groups(
     sets = materialize(texts.mapInArrow(_sets(shingle), f"id {kind}, elements binary"), folder, "sets").dropDuplicates(["id"])
     members = materialize(entries.join(company, "node").select("bucket", "node", "n", "rank", *MARKS), folder, "members")
 
-    links, labels, done, centres = None, None, 0, 1
-    while True:
-        open_members = members.withColumn("component", F.col("node"))
-        if labels is not None:
-            labelled = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            labelled = materialize(labelled, folder, f"labelled-{done}")
-            several = labelled.groupBy("bucket").agg(
-                F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("bucket")
-            open_members = labelled.join(several, "bucket")
-        order = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("rank"), "node"))
-        chosen = open_members.withColumn("order", order).where(F.col("order") <= centres).where(F.col("order") > done).select(
-            "bucket", F.col("node").alias("centre"), F.col("n").alias("m"), F.col("component").alias("other"),
-            *(F.col(m).alias(f"centre_{m}") for m in MARKS))
-        pairs = open_members.join(chosen, "bucket").where(
-            (F.col("component") != F.col("other")) & _may_be_similar(percent)
-        ).select(F.least("node", "centre").alias("b"), F.greatest("node", "centre").alias("a")).distinct()
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
         compared = (
             pairs.join(sets.select(F.col("id").alias("b"), F.col("elements").alias("right")), "b")
             .join(sets.select(F.col("id").alias("a"), F.col("elements").alias("left")), "a")
         )
-        found = materialize(compared.mapInArrow(_similar(percent), f"a {kind}, b {kind}"), folder, f"links-{done}")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        labels = connected_components(links, "a", "b")
-        labels = materialize(labels, folder, f"labels-{done}")
-        done, centres = centres, centres * 8
-    groups = alike.select("set_a", "set_b", "node")
-    if labels is not None:
-        groups = groups.join(labels, "node", "left")
-    else:
-        groups = groups.withColumn("component", F.col("node"))
-    groups = groups.select("set_a", "set_b", F.coalesce("component", "node").alias("component"))
+        return materialize(compared.mapInArrow(_similar(percent), f"a {kind}, b {kind}"), folder, name)
+
+    order = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("rank"), "node"))
+    centres = members.withColumn("order", order).where("order = 1").select(
+        "bucket", F.col("node").alias("centre"), F.col("n").alias("m"), *(F.col(m).alias(f"centre_{m}") for m in MARKS))
+    stars = members.join(centres, "bucket").where((F.col("node") != F.col("centre")) & _may_be_similar(percent))
+    links = linked(stars.select(F.least("node", "centre").alias("b"), F.greatest("node", "centre").alias("a")).distinct(), "stars")
+    labels = materialize(connected_components(links, "a", "b"), folder, "star-labels")
+
+    labelled = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = materialize(labelled, folder, "labelled")
+    several = labelled.groupBy("bucket").agg(
+        F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("bucket")
+    rest = labelled.join(several, "bucket", "left_semi").select("node", "component", "n", *MARKS).distinct()
+    found = linked(_pairs_by_rare_elements(materialize(rest, folder, "rest"), sets, percent, folder), "links")
+    if not found.isEmpty():
+        labels = materialize(connected_components(links.union(found), "a", "b"), folder, "labels")
+    groups = alike.select("set_a", "set_b", "node").join(labels, "node", "left").select(
+        "set_a", "set_b", F.coalesce("component", "node").alias("component"))
     out = signed.join(groups, ["set_a", "set_b"], "left").withColumn("component", F.coalesce("component", "id"))
     return out.select(
         F.col("id").alias(id_column), "n_shingles", F.col("component").alias("component_id"),

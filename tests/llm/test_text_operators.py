@@ -73,6 +73,17 @@ def test_groups_are_those_of_all_pairs(docs, shingle):
         (len(s), g, g == i) for i, (s, g) in enumerate(zip(sets, group))]
 
 
+def test_a_pair_inside_a_family_of_pages_that_are_almost_alike(spark):
+    # made up for this test: 60 pages of one template, 0.76 alike; the first two are 0.803 alike but never the centre of a bucket they share
+    rng = random.Random(0)
+    words = lambda n: [f"p{rng.random()}" for _ in range(n)]
+    template = [f"f{rng.random()}" for _ in range(95)]
+    both = words(3)
+    pages = [(i, " ".join(template + (both + words(12) if i < 2 else words(15)))) for i in range(60)]
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(pages, "doc_id long, text string"), shingle=1)
+    assert sorted(r.doc_id for r in groups.collect() if not r.kept) == [1]
+
+
 def test_bitmaps_never_differ_more_than_their_sets():
     rng = np.random.default_rng(3)
     sets = [np.unique(rng.integers(0, 1 << 48, n, dtype=np.uint64)) for n in (0, 1, 5, 80, 80, 400, 9000)]
