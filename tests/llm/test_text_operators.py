@@ -210,6 +210,18 @@ def test_every_speaker_gets_the_dialogue_back(spark):
         assert all((role == "assistant") == (name == r.speaker) for role, name, _ in back)
 
 
+def test_every_part_of_a_long_dialogue_is_whole(spark):
+    # made up for this test
+    turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 4, "ann", "Still there?"),
+             (2, None, "ann", "Yes."), (2, None, "ann", "Yes."), (2, 1, "ann", "No."), (2, 1, "ann", "No.")]
+    docs = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    rows = {(r.conv_id, r.part, r.speaker): r for r in perspectives.rotate_perspectives(docs, max_turns=4).collect()}
+    said = {k: [text for _, _, text in perspectives.parse(r.text)] for k, r in rows.items()}
+    first, second = ["Be kind.", "Hi", "Hello"], ["Be kind.", "Still there?"]
+    assert said == {(1, 0, "ann"): first, (1, 0, "bob"): first, (1, 1, "ann"): second, (1, 1, "bob"): second, (2, 0, "ann"): ["Yes.", "Yes.", "No."]}
+    assert not rows[1, 1, "bob"].mask_from
+
+
 def test_urls(spark):
     known = {"free": 50, "bets": 20, "the": 500, "garden": 30, "news": 40}
     assert url_filter.split_name("freebetsgarden", known, 640) == ["free", "bets", "garden"]
