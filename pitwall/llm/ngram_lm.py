@@ -31,6 +31,8 @@ from pitwall.workspace import materialize, new_work_dir
 #: Roles of a text: counted; counted in the end but taken out to learn the weights; only scored.
 COUNTED, WEIGHED, SCORED = 0, 1, 2
 WORD, PAIR = 0, 1
+#: Added to the kind of rows that hold the upper 32 bits of total counts, for the few keys that need them.
+UPPER = 2
 #: The hash of a text's end, which is a token, and also the context of its first word.
 END = np.uint64(0x1F83D9ABFB41BD6B)
 #: Context counts fall into this many groups, by powers of two.
@@ -75,7 +77,7 @@ def _rows(ranges: np.ndarray, block, kind: int, keys: np.ndarray, counts: np.nda
     """A row for each stretch of equal ``ranges`` (or of equal ``block``, when that is an array)."""
     cuts = stretches(ranges if np.isscalar(block) else block)
     first = cuts[:-1]
-    bits = np.dtype(np.uint64 if kind == WORD else np.uint32)
+    bits = np.dtype(np.uint64 if kind % UPPER == WORD else np.uint32)
     return pa.table({
         "range": pa.array(ranges[first].astype(np.int32)),
         "block": pa.array((np.full(len(first), block) if np.isscalar(block) else block[first]).astype(np.int32)),
@@ -117,12 +119,15 @@ def _merge(key: Key, table: pa.Table) -> pa.Table:
             totals = np.add.reduceat(counts.astype(np.int64), cuts[:-1], axis=0)
             if kind == WORD:
                 known = int((totals.sum(axis=1) > 0).sum())
-            totals = np.minimum(np.repeat(totals, np.diff(cuts), axis=0), 0xFFFFFFFF)
+            totals = np.repeat(totals, np.diff(cuts), axis=0)
             more = (totals != counts).any(axis=1)
             keys, totals, blocks = keys[more], totals[more], blocks[more]
             order = np.argsort(blocks, kind="stable")
+            keys, totals, blocks = keys[order], totals[order], blocks[order]
             ranges = np.full(len(order), key[0].as_py())
-            out.append(_rows(ranges, blocks[order], kind, keys[order], totals[order]))
+            out.append(_rows(ranges, blocks, kind, keys, totals & 0xFFFFFFFF))
+            large = (totals >> 32).any(axis=1)
+            out.append(_rows(ranges[large], blocks[large], kind + UPPER, keys[large], totals[large] >> 32))
     out.append(_rows(np.array([key[0].as_py()]), np.array([-1]), WORD, np.array([known]), np.zeros((1, 2))))
     return pa.concat_tables(out)
 
@@ -160,11 +165,14 @@ def _look_up(n: int, kind: pa.DataType):
         for k, keys in ((WORD, words), (PAIR, pairs)):
             distinct, at, counts = _counted(keys, roles)
             counts = counts.astype(np.int64)
-            rows = totals.filter(pc.equal(totals["kind"], k))
-            more, held = unpacked(rows["keys"], np.uint64 if k == WORD else np.uint32)
-            if k == PAIR:
-                more = np.repeat(rows["range"].to_numpy().astype(np.uint64), held) << np.uint64(32) | more
-            counts[np.searchsorted(distinct, more)] = unpacked(rows["counts"], np.uint64)[0].view(np.uint32).reshape(-1, 2)
+            for part in (k, k + UPPER):
+                rows = totals.filter(pc.equal(totals["kind"], part))
+                more, held = unpacked(rows["keys"], np.uint64 if k == WORD else np.uint32)
+                if k == PAIR:
+                    more = np.repeat(rows["range"].to_numpy().astype(np.uint64), held) << np.uint64(32) | more
+                found = unpacked(rows["counts"], np.uint64)[0].view(np.uint32).reshape(-1, 2).astype(np.int64)
+                places = np.searchsorted(distinct, more)
+                counts[places] = found if part == k else counts[places] + (found << 32)
             full.append(counts.sum(axis=1)[at])
             kept.append(counts[at, 0])
         bounds = np.concatenate(([0], np.cumsum(sizes)))

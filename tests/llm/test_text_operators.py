@@ -6,6 +6,8 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,6 +113,18 @@ def test_scores_match_plain_counts_and_the_model_beats_them(docs):
     assert sum(r.score for r in copies) > sum(r.base_score for r in copies)
 
 
+def test_totals_above_32_bits_reach_every_block():
+    docs = pa.table({"id": [1], "role": pa.array([ngram_lm.COUNTED], pa.int32()), "text": ["word"]})
+    own = ngram_lm._send(1)((pa.scalar(0),), docs)
+    sent = [own]
+    for block in (1, 2):  # blocks that have each key three billion times
+        counts = [np.tile(np.array([3_000_000_000, 0], np.uint32), len(c) // 8).tobytes() for c in own["counts"].to_pylist()]
+        sent.append(own.set_column(1, "block", pa.array([block] * len(own), pa.int32())).set_column(4, "counts", pa.array(counts, pa.binary())))
+    merged = ngram_lm._merge((pa.scalar(0),), pa.concat_tables(sent))
+    found = ngram_lm._look_up(1, pa.int64())((pa.scalar(0),), docs, merged.filter(pc.equal(merged["block"], 0)))
+    assert found["word_counts"].to_pylist() == found["pair_counts"].to_pylist() == [[6_000_000_001] * 2]
+
+
 @pytest.mark.parametrize("length", [1, 4, 10])
 def test_benchmark_passages_match_a_plain_search(spark, docs, length):
     texts = _texts()
