@@ -86,8 +86,8 @@ def clean_lines(
     def judged(text: Column, counts: Column) -> Column:
         lines = F.split(text, "\n")
         worded = F.filter(lines, lambda x: F.rlike(x, F.lit(r"[^\x20\x09-\x0D]")))
-        # the marks are sought once in the whole text, and line by line only where it has some
-        suspect = F.rlike(text, F.lit(MARKS)) | (counts["n_repeat_words"] > 0) | _any_phrase(text)
+        # the faults are sought once in the whole text, and line by line only where it has some
+        suspect = F.rlike(text, F.lit(MARKS)) | F.rlike(text, F.lit(STUTTER)) | _any_phrase(text)
         return F.struct(
             counts.alias("words"),
             bind(suspect, lambda some: F.array_join(F.filter(lines, lambda x: ~line_fails(x, some)), "\n")).alias("cleaned_text"),

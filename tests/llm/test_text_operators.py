@@ -195,6 +195,12 @@ def test_lines_of_navigation_and_notices_go(spark):
     assert rows[0].cleaned_text == prose and rows[0].kept and not rows[1].kept
 
 
+def test_a_word_over_and_over_is_a_fault_of_its_own(spark):
+    prose = "The river rose in the night, and by morning the lower road was gone."
+    rows = line_rules.clean_lines(spark.createDataFrame([(1, f"{prose}\nIt was very very very wet.")], "doc_id long, text string")).collect()
+    assert rows[0].cleaned_text == prose
+
+
 def test_weak_labels_agree_with_hand_made_ones(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     judged = quality.score_quality(docs).select("row.doc_id", "kept").join(labels, "doc_id").collect()
