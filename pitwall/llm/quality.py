@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.words import Words, chunks, mix
+from pitwall.workspace import materialize, new_work_dir
 
 BITS = 10
 BUCKETS = 1 << BITS
@@ -88,11 +89,11 @@ def _patterns(votes: np.ndarray) -> np.ndarray:
     return votes @ 3 ** np.arange(votes.shape[1])
 
 
-def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, part in chunks(batch["text"]):
-            found, times = np.unique(_patterns(_Texts(part).votes()), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], ["pattern", "times"])
+        for at, part in chunks(batch["text"]):
+            yield pa.RecordBatch.from_arrays(
+                [batch["place"].slice(at, len(part)), pa.array(_patterns(_Texts(part).votes()))], ["place", "pattern"])
 
 
 def label_votes(patterns: np.ndarray, times: np.ndarray, rounds: int = 100) -> tuple[np.ndarray, np.ndarray]:
@@ -114,17 +115,6 @@ def label_votes(patterns: np.ndarray, times: np.ndarray, rounds: int = 100) -> t
     return good, accuracy
 
 
-def _label(labels: dict[int, float]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, part in chunks(batch["text"]):
-                good = [labels.get(int(p), 0.5) for p in _patterns(_Texts(part).votes())]
-                yield pa.RecordBatch.from_arrays(
-                    [batch["place"].slice(at, len(part)), part, pa.array(good, pa.float64())], ["place", "text", "good"])
-
-    return run
-
-
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at, part in chunks(batch["text"]):
@@ -172,28 +162,28 @@ def score_quality(
     """Judge every document: a column ``row`` with all columns of ``docs``, ``score`` from 0 to 1, and ``kept``.
 
     The votes of all documents are counted to learn how good the labellers are. The scorer is fitted on at most
-    ``train_rows`` documents, half of them good if there are enough, out of a pseudo-random sample ten times as large.
+    ``train_rows`` different texts, half of them good if there are enough, drawn from all documents of each kind.
 
     A text without words, NULL included, scores 0 and is not kept. Repeated rows get the same score. Where the
     labellers see only one kind of document, all documents with words are kept.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    only = docs.select(text.alias("text"))
-    seen = only.mapInArrow(_count_votes, "pattern bigint, times bigint").groupBy("pattern").agg(F.sum("times").alias("times")).toPandas()
+    only = docs.select(text.alias("text"), F.xxhash64(F.lit("sample"), text).alias("place"))
+    votes = materialize(only.mapInArrow(_vote, "place bigint, pattern bigint"), new_work_dir(docs.sparkSession, "votes"), "votes")
+    seen = votes.groupBy("pattern").agg(F.count("*").alias("times")).toPandas()  # bounded: three votes of each labeller
     patterns, times = seen["pattern"].to_numpy(np.int64), seen["times"].to_numpy(np.float64)
     good, _ = label_votes(patterns, times)
-    share = min(1.0, 10 * train_rows / max(times.sum(), 1))
-    sample = only.withColumn("place", F.xxhash64(F.lit("sample"), "text")).where(
-        F.pmod("place", F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
-    labelled = sample.mapInArrow(_label(dict(zip(patterns.tolist(), good.tolist()))), "place bigint, text string, good double")
+    label = dict(zip(patterns.tolist(), good.tolist()))
     picked = [
-        labelled.where(side).orderBy("place").limit(train_rows // 2).select("text", "good")
-        .mapInArrow(_features, "good double, features binary").toPandas()
-        for side in (F.col("good") > 0.7, F.col("good") < 0.3)
+        votes.where(F.col("pattern").isin(patterns[side].tolist())).distinct().orderBy("place").limit(train_rows // 2).collect()
+        for side in (good > 0.7, good < 0.3)
     ]
-    if min(map(len, picked)):
-        rows = np.stack([np.frombuffer(f, np.float32) for p in picked for f in p["features"]])
-        weights, bias = fit_scorer(rows, np.concatenate([p["good"] for p in picked]))
+    if all(picked):
+        labels = docs.sparkSession.createDataFrame(
+            [(r.place, label[r.pattern]) for rows in picked for r in rows], "place bigint, good double")
+        trained = only.join(F.broadcast(labels), "place").dropDuplicates(["place"]).orderBy("place").select("text", "good").mapInArrow(
+            _features, "good double, features binary").toPandas()
+        weights, bias = fit_scorer(np.stack([np.frombuffer(f, np.float32) for f in trained["features"]]), trained["good"].to_numpy())
     else:
         weights, bias = np.zeros(BUCKETS + 1), 1.0
     whole = docs.select(F.struct("*").alias("row"), text.alias("text"))
