@@ -20,32 +20,33 @@ from pitwall.sources.tables import open_table
 from pitwall.workspace import materialize, new_work_dir
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose ids are ``chosen``; NULL is an id like any other."""
-    ids = chosen.select(F.col("doc_id").alias("_chosen"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_chosen"]), "left_semi")
-
-
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     return score_quality(docs).where("kept").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates, and one of several rows with that id."""
-    return _only(docs, near_duplicate_groups(docs).where("kept")).dropDuplicates(["doc_id"])
+    """Keep one row of each group of near duplicates, that of the smallest id; a NULL id comes last.
+
+    Rows are compared by their texts alone, so different texts stay even if their ids are NULL or equal.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), new_work_dir(spark, "rows"), "rows")
+    groups = near_duplicate_groups(rows, id_column="_row").select("_row", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row")
+    first = rows.select("_row", order.alias("_order")).join(groups, "_row").groupBy("component_id").agg(F.min("_order").alias("_first"))
+    return rows.join(first.select("_first._row"), "_row", "left_semi").drop("_row")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    return _only(docs, find_contamination(docs, open_table(spark, data_dir, "benchmark")).where("n_hit = 0"))
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return find_contamination(rows, open_table(spark, data_dir, "benchmark"), id_column="row").where("n_hit = 0").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put the documents in training order, each as often as the run reads it."""
-    order = in_training_order(mix_sources(docs, source_schedule(docs), share=1.5, max_repeats=2))
-    places = order.select(F.col("doc_id").alias("_id"), F.col("position").alias("_position"))
-    return docs.join(places, docs["doc_id"].eqNullSafe(places["_id"])).orderBy("_position").drop("_id", "_position")
+    rows = docs.select(F.struct("*").alias("row"), "text", "source")
+    return in_training_order(mix_sources(rows, source_schedule(docs), share=1.5, max_repeats=2, id_column="row")).select("row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
