@@ -68,7 +68,7 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
     second = postings.select(F.col("term").alias("near"), F.col("doc").alias("at"), F.col("position").alias("there"))
     expected = F.col("start") + F.col("next.offset")
     alone = first.where("next is null").select("id", "doc", "start")
-    keys = (F.col("next.term") == F.col("near")) & (F.col("doc") == F.col("at"))
+    keys = (F.col("next.term") == F.col("near")) & F.col("doc").eqNullSafe(F.col("at"))
     if slop:
         both = first.join(second, keys & (F.abs(expected - F.col("there")) <= slop), "left_semi")
     else:
@@ -95,19 +95,21 @@ def find_contamination(
     Returns a row for each row of ``docs``: its id, ``n_words``, ``n_hit`` (words inside a match) and
     ``items`` (ids of the matching items, sorted as strings).
 
-    NULL and empty texts have no words and match nothing. Items that repeat a text all count. Rows that
-    share an id are searched together and each is confirmed on its own text. An item with a NULL id marks words but is not listed.
+    NULL and empty texts have no words and match nothing. Items that repeat a text all count. Each row is
+    judged by its own text, also where its id is NULL or repeated. An item with a NULL id marks words but is not listed.
     """
     folder = new_work_dir(docs.sparkSession, "decontamination")
     phrases = materialize(phrases_of(items, length, item_column, item_text), folder, "phrases")
-    index = build_index(docs, phrases.select(F.explode("phrase").alias("term")), folder, id_column, text_column)
+    # rows are told apart by a hash; should two share one, they are searched together and each is confirmed on its own text
+    keyed = docs.select(
+        F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.xxhash64(id_column, text_column).alias("key"))
+    index = build_index(keyed, phrases.select(F.explode("phrase").alias("term")), folder, "key", "text")
     owners = phrases.groupBy("phrase").agg(F.collect_set(F.col("item").cast("string")).alias("owners"))
     places = (
         find_phrases(index, phrases, slop).join(owners, "phrase")
         .groupBy("doc").agg(F.collect_list(F.struct("start", "phrase", "owners")).alias("places"))
     )
-    joined = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(
-        places, F.col("id") == F.col("doc"), "left")
+    joined = keyed.join(places, F.col("key") == F.col("doc"), "left")
 
     def confirmed(words: Column) -> Column:
         hits = F.filter(F.coalesce("places", F.array()), lambda p: _holds(words, p["start"], p["phrase"], slop))

@@ -153,6 +153,13 @@ def test_proximity_finds_a_passage_with_a_word_put_in(spark):
     assert hits(0) == set() and hits(1) == {1}
 
 
+def test_passages_are_found_in_rows_without_an_id(spark):
+    docs = spark.createDataFrame([(None, "x alpha beta gamma y"), (None, "nothing here"), (1, "alpha beta gamma")], "doc_id long, text string")
+    items = spark.createDataFrame([(9, "alpha beta gamma")], "item_id long, text string")
+    assert sorted((str(r.doc_id), r.n_hit) for r in decontamination.find_contamination(docs, items, 3).collect()) == [
+        ("1", 3), ("None", 0), ("None", 3)]
+
+
 def test_a_new_shard_takes_rows_only_into_itself(docs):
     rows = sharding.assign_shards(docs, [1.0, 2.0, 0.0, 1.0]).withColumn(
         "more", sharding.rendezvous_shard(F.col("doc_id"), [1.0, 2.0, 0.0, 1.0, 1.0])).collect()
