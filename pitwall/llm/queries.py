@@ -18,7 +18,9 @@ from pitwall.llm.perspectives import rotate_perspectives
 from pitwall.llm.quality import score_quality
 from pitwall.llm.repeated_text import remove_repeated_windows
 from pitwall.llm.sharding import assign_shards, rendezvous_shard
+from pitwall.llm.source_terms import source_divergence
 from pitwall.llm.url_filter import judge_urls, word_counts
+from pitwall.llm.whitening import fit_whitening, whiten
 from pitwall.sources.tables import open_table
 
 #: Sections to read or skip whatever their words say.
@@ -101,3 +103,20 @@ def rotate_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that share four fifths of their word pairs."""
     return near_duplicate_groups(open_table(spark, data_dir, "documents"), shingle=2, percent=80)
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten all embeddings along the four widest principal components; a row for each vector and component."""
+    rows = open_table(spark, data_dir, "embeddings")
+    model = fit_whitening(rows, components=4, scale=256)
+    explained = F.lit(model.explained if model and model.explained else [None] * 4).cast("array<double>")
+    return whiten(rows, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n if model else 0).cast("bigint").alias("n"),
+        F.col("deviation").try_cast("bigint").alias("deviation"), "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(model.identity_error if model else None).cast("double").alias("identity_error"))
+
+
+def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the word rates of each source lie from those of the others, and its most typical words."""
+    return source_divergence(open_table(spark, data_dir, "documents"))
