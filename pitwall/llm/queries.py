@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.curriculum import mix_sources
 from pitwall.llm.decontamination import find_contamination
+from pitwall.llm.jaccard_join import jaccard_groups
 from pitwall.llm.line_rules import clean_lines
 from pitwall.llm.near_duplicates import near_duplicate_groups
 from pitwall.llm.ngram_lm import score_texts
@@ -120,3 +121,8 @@ def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the word rates of each source lie from those of the others, and its most typical words."""
     return source_divergence(open_table(spark, data_dir, "documents"))
+
+
+def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share four fifths of their runs of five words, by an exact join."""
+    return jaccard_groups(open_table(spark, data_dir, "documents"), shingle=5, percent=80)
