@@ -23,6 +23,10 @@ lap counts. ``chain_paths`` keeps the paths themselves, for listing and scoring.
 
 A chain containing an edge whose deltaPerLap is NULL has no delta; it is left
 out of both sums.
+
+A search from both ends comes first. It gives d, and for each pair the edges that lie on
+some way of at most d + k hops; chains are built from these alone, so their number depends on
+the pair's surroundings and not on the size of the graph.
 """
 
 from __future__ import annotations
@@ -32,27 +36,12 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.workspace import ensure_checkpointing, materialize, new_work_dir
+from pitwall.operators.graph import hop_distances, meet_in_the_middle
+from pitwall.workspace import materialize, new_work_dir
 
 PAIR = ["source", "target"]
 
 
-def _edge_views(edges: DataFrame):
-    out_edges = edges.select(
-        F.col("driverId").alias("node"),
-        F.col("rivalId").alias("next"),
-        F.col("laps").alias("e_laps"),
-        F.col("deltaPerLap").alias("e_delta"),
-    )
-    into_target = edges.select(
-        F.col("driverId").alias("node"),
-        F.col("rivalId").alias("target"),
-        F.col("laps").alias("t_laps"),
-        F.col("deltaPerLap").alias("t_delta"),
-    )
-    return out_edges, into_target
-
-
 def _prepare_pairs(pairs: DataFrame) -> DataFrame:
     """Distinct (source, target) with s != t and the largest extra hops asked for."""
     return (
@@ -62,6 +51,40 @@ def _prepare_pairs(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _passages(todo: DataFrame, edges: DataFrame, work: str) -> DataFrame:
+    """The edges that a chain of each pair may use: source, target, limit, d, node, next, laps, deltaPerLap, last.
+
+    d is the pair's fewest hops and limit the most that are allowed. A chain may take the edge only while it then has at
+    most ``last`` hops; later it could not reach the target in time. Each edge is looked up from its end with fewer
+    edges, so a driver with very many teammates adds only those that lie on the way.
+    """
+    state, nodes = meet_in_the_middle(todo, edges, work)
+    limit = F.col("hops") + F.col("kmax")
+    # what the target's end has not seen is further from it than ``behind``, and out of reach if that end has seen everything
+    far = F.when(F.col("behind").isNull(), F.lit(-1)).otherwise(limit - F.col("behind") - 1)
+    unseen = F.when(F.col("ahead").isNull(), limit + 1).otherwise(F.col("ahead") + 1)
+    rooms = materialize(
+        nodes.join(state.where("hops IS NOT NULL"), PAIR).select(
+            *PAIR, "node", F.col("hops").alias("d"), limit.alias("limit"), F.coalesce("f", unseen).alias("first"),
+            F.coalesce(limit - F.col("b"), far).alias("last")).where("first <= last"),
+        work, "rooms")
+    degree = edges.groupBy("driverId").agg(F.count("*").alias("degree"))
+    both = edges.join(degree, "driverId").join(
+        degree.select(F.col("driverId").alias("rivalId"), F.col("degree").alias("rival_degree")), "rivalId", "left")
+    out = F.col("degree") <= F.coalesce("rival_degree", F.lit(0))
+    light = both.select(
+        F.when(out, F.col("driverId")).otherwise(F.col("rivalId")).alias("node"), F.when(out, F.col("rivalId")).otherwise(F.col("driverId")).alias("other"),
+        out.alias("out"), "laps", "deltaPerLap")
+    others = rooms.select(*PAIR, F.col("node").alias("other"), F.col("first").alias("other_first"), F.col("last").alias("other_last"))
+    pick = lambda a, b: F.when(F.col("out"), F.col(a)).otherwise(F.col(b))
+    return materialize(
+        rooms.join(light, "node").join(others, [*PAIR, "other"]).select(
+            *PAIR, "limit", "d", pick("node", "other").alias("node"), pick("other", "node").alias("next"), "laps", "deltaPerLap",
+            pick("first", "other_first").alias("first"), pick("other_last", "last").alias("last"))
+        .where("first + 1 <= last").drop("first"),
+        work, "passages")
+
+
 def _search(pairs: DataFrame, edges: DataFrame, keep_paths: bool) -> DataFrame:
     """Run the level-by-level chain search; returns completed chains.
 
@@ -72,13 +95,13 @@ def _search(pairs: DataFrame, edges: DataFrame, keep_paths: bool) -> DataFrame:
     every row has hops <= d + kmax.
 
     Each level is one written table holding both the chains completed at that
-    level and the next frontier; the drivers already reached are the union of
-    the earlier frontiers.
+    level and the next frontier; the drivers already reached are the
+    earlier frontiers.
     """
     spark = pairs.sparkSession
     work = new_work_dir(spark, "chains")
-    out_edges, into_target = _edge_views(edges)
     todo = materialize(_prepare_pairs(pairs), work, "pairs")
+    passages = _passages(todo, edges, work)
 
     start = todo.select(*PAIR, F.col("source").alias("node"), F.lit(None).cast("bigint").alias("weight"))
     if keep_paths:
@@ -89,85 +112,40 @@ def _search(pairs: DataFrame, edges: DataFrame, keep_paths: bool) -> DataFrame:
             F.lit(1).cast("bigint").alias("valid"),
             F.lit(0.0).alias("dsum"),
         ]
-    frontier = materialize(start.select(*PAIR, "node", "weight", *state), work, "level-0")
-    reached = [frontier.select(*PAIR, "node")]
-    ends_so_far: list[DataFrame] = []
-
-    for level in count():
-        hops = level + 1
-        touching = frontier.join(into_target, ["node", "target"], "left")
-        weight = F.least(F.col("weight"), F.col("t_laps"))
-        ends = touching.where(F.col("t_laps").isNotNull())
-        if keep_paths:
-            ends = ends.select(
-                *PAIR, F.array_append("path", F.col("target")).alias("path"), weight.alias("weight"),
-                F.when(F.col("t_delta").isNotNull() & F.col("dsum").isNotNull(), F.col("dsum") + F.col("t_delta"))
-                .alias("dsum"),
-            )
-        else:
-            has = F.col("t_delta").isNotNull()
-            ends = ends.select(
-                *PAIR, weight.alias("weight"), "chains",
-                F.when(has, F.col("valid")).otherwise(F.lit(0)).cast("bigint").alias("valid"),
-                F.when(has, F.col("dsum") + F.col("valid") * F.col("t_delta")).otherwise(F.lit(0.0)).alias("dsum"),
-            )
-        ends = ends.withColumn("hops", F.lit(hops))
-        known = ends.select(*PAIR, "hops")
-        for earlier in ends_so_far:
-            known = known.unionByName(earlier.select(*PAIR, "hops"))
-        found = known.groupBy(*PAIR).agg(F.min("hops").alias("d")).join(todo, PAIR)
+    none = [F.lit(None).cast("int").alias("hops"), F.lit(None).cast("int").alias("d")]
+    first = materialize(start.select(*PAIR, "node", "weight", *state, *none), work, "level-0")
+    written = lambda levels: spark.read.schema(first.schema).parquet(*[f"{work}/level-{i}" for i in levels])
+    beside = passages.where("next = target").select(*PAIR, "node", F.lit(True).alias("beside"))
 
+    for level in count(1):
+        frontier = written([level - 1]).where("hops IS NULL").drop("hops", "d")
         # Drivers next to the target complete and stop, except the source itself.
-        movers = (
-            touching.where(F.col("t_laps").isNull() | (F.col("node") == F.col("source")))
-            .drop("t_laps", "t_delta")
-            .join(found, PAIR, "left")
-            .where(F.col("d").isNull() | (F.lit(hops + 1) <= F.col("d") + F.col("kmax")))
-            .drop("d", "kmax")
+        stepped = (
+            frontier.join(beside, [*PAIR, "node"], "left").join(passages, [*PAIR, "node"])
+            .where((F.col("next") == F.col("target")) | F.col("beside").isNull() | (F.col("node") == F.col("source")))
+            .where(F.col("last") >= level)
         )
-        stepped = movers.join(out_edges, "node").where(F.col("next") != F.col("target"))
-        new_weight = F.least(F.col("weight"), F.col("e_laps")).alias("weight")
+        weight = F.least(F.col("weight"), F.col("laps")).alias("weight")
+        ends = F.col("next") == F.col("target")
+        key = [*PAIR, F.col("next").alias("node"), weight]
+        done = [F.when(ends, F.lit(level)).alias("hops"), F.when(ends, F.col("d")).alias("d")]
         if keep_paths:
             stepped = stepped.select(
-                *PAIR, F.col("next").alias("node"), new_weight,
-                F.array_append("path", F.col("next")).alias("path"),
-                (F.col("dsum") + F.col("e_delta")).alias("dsum"),
-            )
+                *key, F.array_append("path", F.col("next")).alias("path"), (F.col("dsum") + F.col("deltaPerLap")).alias("dsum"), *done)
         else:
-            has = F.col("e_delta").isNotNull()
+            has = F.col("deltaPerLap").isNotNull()
             stepped = stepped.select(
-                *PAIR, F.col("next").alias("node"), new_weight, "chains",
-                F.when(has, F.col("valid")).otherwise(F.lit(0)).cast("bigint").alias("valid"),
-                F.when(has, F.col("dsum") + F.col("valid") * F.col("e_delta")).otherwise(F.lit(0.0)).alias("dsum"),
-            )
-        seen = reached[0]
-        for more in reached[1:]:
-            seen = seen.unionByName(more)
-        stepped = stepped.join(seen, [*PAIR, "node"], "left_anti")
-        if not keep_paths:
-            stepped = stepped.groupBy(*PAIR, "node", "weight").agg(
-                F.sum("chains").alias("chains"), F.sum("valid").alias("valid"), F.sum("dsum").alias("dsum")
-            )
-        cols = stepped.columns
-        level_rows = ends.select(
-            F.lit(True).alias("_end"), *[F.lit(None).cast("bigint").alias("node") if c == "node" else F.col(c) for c in cols],
-            "hops",
-        ).unionByName(stepped.select(F.lit(False).alias("_end"), *cols, F.lit(None).cast("int").alias("hops")))
-        level_rows = materialize(level_rows, work, f"level-{hops}")
-        ends_so_far.append(level_rows.where(F.col("_end")).drop("_end", "node"))
-        frontier = level_rows.where(~F.col("_end")).drop("_end", "hops")
-        if frontier.isEmpty():
+                *key, "chains", F.when(has, F.col("valid")).otherwise(F.lit(0)).cast("bigint").alias("valid"),
+                F.when(has, F.col("dsum") + F.col("valid") * F.col("deltaPerLap")).otherwise(F.lit(0.0)).alias("dsum"), *done,
+            ).groupBy(*PAIR, "node", "weight", "hops", "d").agg(
+                F.sum("chains").alias("chains"), F.sum("valid").alias("valid"), F.sum("dsum").alias("dsum"))
+        seen = written(range(level)).where("hops IS NULL").select(*PAIR, "node")
+        stepped = stepped.join(seen, [*PAIR, "node"], "left_anti").select(*first.columns)
+        if materialize(stepped, work, f"level-{level}").where("hops IS NULL").isEmpty():
             break
-        reached.append(frontier.select(*PAIR, "node"))
 
-    result = ends_so_far[0]
-    for part in ends_so_far[1:]:
-        result = result.unionByName(part)
-    d = result.groupBy(*PAIR).agg(F.min("hops").alias("d"))
-    out = result.join(d, PAIR)
-    if keep_paths:
-        out = out.withColumnRenamed("dsum", "delta")
-    return out
+    out = written(range(level + 1)).where("hops IS NOT NULL").drop("node")
+    return out.withColumnRenamed("dsum", "delta") if keep_paths else out
 
 
 def chain_paths(pairs: DataFrame, edges: DataFrame) -> DataFrame:
@@ -228,8 +206,6 @@ def simple_paths(pairs: DataFrame, edges: DataFrame, extra_hops: int = 1) -> Dat
     paths that can still reach t within the bound. Out: source, target, path,
     hops.
     """
-    from pitwall.operators.graph import hop_distances
-
     spark = pairs.sparkSession
     work = new_work_dir(spark, "simple-paths")
     todo = materialize(pairs.where(F.col("source") != F.col("target")).select(*PAIR).distinct(), work, "pairs")

@@ -1,9 +1,13 @@
 """Reachability over the teammate edge table: hop distances and components.
 
-Both run level by level as joins between a frontier and the edges. Each level is
-checkpointed, so the plan does not grow with the number of levels and a lost
+Searches run level by level as joins between a frontier and the edges. Each level is
+a written table, so the plan does not grow with the number of levels and a lost
 executor recomputes one level, not the whole search. The Python loop only
 counts levels; all rows stay on the executors.
+
+Some drivers have a large share of all teammates. Where single pairs are asked for, the search
+starts from both ends. An end with many edges to follow waits while the other one moves on. The two
+then meet at such a driver, whose edges are never followed.
 """
 
 from __future__ import annotations
@@ -55,6 +59,74 @@ def hop_distances(sources: DataFrame, edges: DataFrame) -> DataFrame:
     return result.select("source", "node", F.col("hops").cast("int"))
 
 
+#: An end of a pair with at most so many edges to follow moves on even if the other end has fewer.
+FEW_EDGES = 64
+
+
+def meet_in_the_middle(pairs: DataFrame, edges: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
+    """Search for each pair from both of its ends until they meet.
+
+    pairs: source, target (different drivers), kmax (hops allowed beyond the fewest). Returns two tables:
+    per pair, source, target, kmax, hops (the fewest; NULL without a path) and the last complete level of
+    each end, ``ahead`` and ``behind`` (NULL where that end has seen all it can reach); and per pair and driver reached,
+    source, target, node, hops from the source (``f``) and hops to the target (``b``), NULL where not seen.
+    Every driver of a path within hops + kmax has been reached from one end at least.
+    """
+    pair = ["source", "target", "kmax"]
+    spark = pairs.sparkSession
+    both = edges.select(F.lit(0).alias("side"), F.col("driverId").alias("node"), F.col("rivalId").alias("next")).union(
+        edges.select(F.lit(1), "rivalId", "driverId"))
+    degrees = both.groupBy("side", F.col("node").alias("next")).agg(F.count("*").alias("degree"))
+    steps = materialize(both.join(degrees, ["side", "next"], "left").fillna(0, ["degree"]), work, "steps")
+    ends = pairs.select(*pair, F.explode(F.array(
+        F.struct(F.lit(0).alias("side"), F.col("source").alias("next")), F.struct(F.lit(1).alias("side"), F.col("target").alias("next"))
+    )).alias("end")).select(*pair, "end.*")
+    start = ends.join(degrees, ["side", "next"], "left").select(
+        *pair, "side", F.col("next").alias("node"), F.lit(0).alias("hops"), F.coalesce("degree", F.lit(0)).alias("degree"))
+    schema = materialize(start, work, "ends-0").schema
+    end = lambda side, column: F.max(F.when(F.col("side") == side, F.struct("hops", "todo")))[column]
+    for level in count(1):
+        reached = spark.read.schema(schema).parquet(*[f"{work}/ends-{i}" for i in range(level)])
+        nodes = reached.where("node IS NOT NULL").groupBy(*pair, "node").agg(
+            F.min(F.when(F.col("side") == 0, F.col("hops"))).alias("f"), F.min(F.when(F.col("side") == 1, F.col("hops"))).alias("b"))
+        fewest = nodes.groupBy(*pair).agg(F.min(F.expr("f + b")).alias("fewest"))
+        state = (
+            reached.groupBy(*pair, "side", "hops").agg(F.sum("degree").alias("todo"))
+            .groupBy(*pair).agg(end(0, "hops").alias("ahead"), end(0, "todo").alias("todo_ahead"),
+                                end(1, "hops").alias("behind"), end(1, "todo").alias("todo_behind"))
+            .join(fewest, pair))
+        # an end that has nothing left to follow has seen all that it can reach
+        going_on = "todo_ahead > 0 AND todo_behind > 0 AND (fewest IS NULL OR ahead + behind < fewest + kmax - 1)"
+        moves = F.array(
+            F.when(F.expr(f"todo_ahead <= greatest(todo_behind, {FEW_EDGES})"), F.struct(F.lit(0).alias("side"), F.col("ahead").alias("hops"))),
+            F.when(F.expr(f"todo_behind < greatest(todo_ahead, {FEW_EDGES + 1})"), F.struct(F.lit(1).alias("side"), F.col("behind").alias("hops"))))
+        moving = state.where(going_on).select(*pair, F.explode(F.array_compact(moves)).alias("end")).select(*pair, "end.*")
+        stepped = (
+            reached.join(moving, [*pair, "side", "hops"]).join(steps, ["side", "node"])
+            .select(*pair, "side", F.col("next").alias("node"), (F.col("hops") + 1).alias("hops"), steps["degree"]).distinct()
+            .join(nodes, [*pair, "node"], "left").where(F.when(F.col("side") == 0, F.col("f")).otherwise(F.col("b")).isNull())
+            .select(*pair, "side", "node", "hops", "degree"))
+        moved = moving.select(  # also where nothing new was found
+            *pair, "side", F.lit(None).cast("bigint").alias("node"), F.col("hops") + 1, F.lit(0).cast("bigint"))
+        if materialize(stepped.union(moved), work, f"ends-{level}").isEmpty():
+            break
+    whole = lambda todo, hops: F.when(F.col(todo) > 0, F.col(hops)).alias(hops)
+    state = state.select(*pair, F.col("fewest").alias("hops"), whole("todo_ahead", "ahead"), whole("todo_behind", "behind"))
+    return state, nodes.drop("kmax")
+
+
+def pair_hops(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+    """Fewest edges from source to target for each distinct pair: source, target, hops.
+
+    hops is 0 for equal ends and NULL where no path exists. Only what the pairs need is searched.
+    """
+    work = new_work_dir(pairs.sparkSession, "pair-hops")
+    asked = materialize(pairs.select("source", "target").distinct(), work, "pairs")
+    found, _ = meet_in_the_middle(asked.where("source != target").withColumn("kmax", F.lit(0)), edges, work)
+    return asked.join(found.select("source", "target", "hops"), ["source", "target"], "left").select(
+        "source", "target", F.when(F.col("source") == F.col("target"), 0).otherwise(F.col("hops")).cast("int").alias("hops"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the smallest driverId of its component. Out: driverId, componentId, size."""
     labels = components.connected_components(edges, "driverId", "rivalId")

@@ -58,4 +58,4 @@ def materialize(df, work_dir: str, name: str):
     """
     path = f"{work_dir}/{name}"
     df.write.mode("overwrite").option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)  # a known schema saves a job that reads footers
