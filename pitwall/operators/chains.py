@@ -36,7 +36,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.operators.graph import hop_distances, meet_in_the_middle
+from pitwall.operators.graph import hop_distances, joins_ends, meet_in_the_middle
 from pitwall.workspace import materialize, new_work_dir
 
 PAIR = ["source", "target"]
@@ -51,14 +51,14 @@ def _prepare_pairs(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _passages(todo: DataFrame, edges: DataFrame, work: str) -> DataFrame:
+def _passages(todo: DataFrame, edges: DataFrame, work: str, direct: bool) -> DataFrame:
     """The edges that a chain of each pair may use: source, target, limit, d, node, next, laps, deltaPerLap, last.
 
     d is the pair's fewest hops and limit the most that are allowed. A chain may take the edge only while it then has at
     most ``last`` hops; later it could not reach the target in time. Each edge is looked up from its end with fewer
     edges, so a driver with very many teammates adds only those that lie on the way.
     """
-    state, nodes = meet_in_the_middle(todo, edges, work)
+    state, nodes = meet_in_the_middle(todo, edges, work, direct)
     limit = F.col("hops") + F.col("kmax")
     # what the target's end has not seen is further from it than ``behind``, and out of reach if that end has seen everything
     far = F.when(F.col("behind").isNull(), F.lit(-1)).otherwise(limit - F.col("behind") - 1)
@@ -81,11 +81,11 @@ def _passages(todo: DataFrame, edges: DataFrame, work: str) -> DataFrame:
         rooms.join(light, "node").join(others, [*PAIR, "other"]).select(
             *PAIR, "limit", "d", pick("node", "other").alias("node"), pick("other", "node").alias("next"), "laps", "deltaPerLap",
             pick("first", "other_first").alias("first"), pick("other_last", "last").alias("last"))
-        .where("first + 1 <= last").drop("first"),
+        .where(F.expr("first + 1 <= last") & (F.lit(direct) | ~joins_ends())).drop("first"),
         work, "passages")
 
 
-def _search(pairs: DataFrame, edges: DataFrame, keep_paths: bool) -> DataFrame:
+def _search(pairs: DataFrame, edges: DataFrame, keep_paths: bool, direct: bool = True) -> DataFrame:
     """Run the level-by-level chain search; returns completed chains.
 
     With ``keep_paths`` each row is one chain: source, target, hops, d, path,
@@ -101,7 +101,7 @@ def _search(pairs: DataFrame, edges: DataFrame, keep_paths: bool) -> DataFrame:
     spark = pairs.sparkSession
     work = new_work_dir(spark, "chains")
     todo = materialize(_prepare_pairs(pairs), work, "pairs")
-    passages = _passages(todo, edges, work)
+    passages = _passages(todo, edges, work, direct)
 
     start = todo.select(*PAIR, F.col("source").alias("node"), F.lit(None).cast("bigint").alias("weight"))
     if keep_paths:
@@ -166,16 +166,17 @@ def chain_paths(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def compare_pairs(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+def compare_pairs(pairs: DataFrame, edges: DataFrame, direct: bool = True) -> DataFrame:
     """The chained comparison for each requested (source, target, extraHops).
 
     extraHops must be non-NULL; a negative value acts as 0. Out: source,
     target, extraHops, hops (the fewest hops, NULL without a chain) and delta.
     delta is 0 for source = target, NULL when no chain exists. The endpoints are
-    expected to have edges; callers check that and report it.
+    expected to have edges; callers check that and report it. Unless ``direct``, each pair is compared as if
+    the edges between its own two drivers did not exist.
     """
     asked = pairs.select(*PAIR, F.col("extraHops").cast("int")).distinct()
-    sums = _search(asked, edges, keep_paths=False)
+    sums = _search(asked, edges, keep_paths=False, direct=direct)
     keyed = asked.select(*PAIR, "extraHops", F.greatest(F.col("extraHops"), F.lit(0)).alias("_k"))
     per_pair = (
         sums.join(keyed, PAIR)

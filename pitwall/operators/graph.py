@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators import components
@@ -59,12 +59,17 @@ def hop_distances(sources: DataFrame, edges: DataFrame) -> DataFrame:
     return result.select("source", "node", F.col("hops").cast("int"))
 
 
+def joins_ends() -> Column:
+    """Whether the edge from ``node`` to ``next`` joins the ends of its pair directly."""
+    return F.expr("(node = source AND next = target) OR (node = target AND next = source)")
+
+
 #: An end of a pair with at most so many edges to follow moves on even if the other end has fewer.
 FEW_EDGES = 64
 
 
-def meet_in_the_middle(pairs: DataFrame, edges: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
-    """Search for each pair from both of its ends until they meet.
+def meet_in_the_middle(pairs: DataFrame, edges: DataFrame, work: str, direct: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Search for each pair from both of its ends until they meet; unless ``direct``, without the edges that join the two.
 
     pairs: source, target (different drivers), kmax (hops allowed beyond the fewest). Returns two tables:
     per pair, source, target, kmax, hops (the fewest; NULL without a path) and the last complete level of
@@ -102,7 +107,7 @@ def meet_in_the_middle(pairs: DataFrame, edges: DataFrame, work: str) -> tuple[D
             F.when(F.expr(f"todo_behind < greatest(todo_ahead, {FEW_EDGES + 1})"), F.struct(F.lit(1).alias("side"), F.col("behind").alias("hops"))))
         moving = state.where(going_on).select(*pair, F.explode(F.array_compact(moves)).alias("end")).select(*pair, "end.*")
         stepped = (
-            reached.join(moving, [*pair, "side", "hops"]).join(steps, ["side", "node"])
+            reached.join(moving, [*pair, "side", "hops"]).join(steps, ["side", "node"]).where(F.lit(direct) | ~joins_ends())
             .select(*pair, "side", F.col("next").alias("node"), (F.col("hops") + 1).alias("hops"), steps["degree"]).distinct()
             .join(nodes, [*pair, "node"], "left").where(F.when(F.col("side") == 0, F.col("f")).otherwise(F.col("b")).isNull())
             .select(*pair, "side", "node", "hops", "degree"))

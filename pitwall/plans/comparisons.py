@@ -177,9 +177,7 @@ def teammate_hop_distance(spark: SparkSession, data_dir: str, edges_path: str |
         .select("fromId", "toId")
         .distinct()
     )
-    dist = graph.hop_distances(pairs.select(F.col("fromId").alias("source")).distinct(), edges)
-    dist = dist.select(F.col("source").alias("fromId"), F.col("node").alias("toId"), "hops")
-    return pairs.join(dist, ["fromId", "toId"], "left").select("fromId", "toId", "hops")
+    return graph.pair_hops(pairs.toDF("source", "target"), edges).toDF("fromId", "toId", "hops")
 
 
 def distances_from_driver(spark: SparkSession, data_dir: str, driver_id: int = 1, edges_path: str | None = None) -> DataFrame:
@@ -229,9 +227,8 @@ def pair_distance_histogram(spark: SparkSession, data_dir: str, edges_path: str
     (rosters,) = tables(spark, data_dir, "rosters")
     edges = stored_edges(spark, data_dir, edges_path=edges_path)
     pairs = _roster_pairs_with_edges(rosters, edges)
-    dist = graph.hop_distances(pairs.select("source").distinct(), edges).withColumnRenamed("node", "target")
     return (
-        pairs.join(dist, ["source", "target"], "left")
+        pairs.join(graph.pair_hops(pairs, edges), ["source", "target"])
         .groupBy("rosterId", "hops")
         .agg(F.count(F.lit(1)).alias("pairs"))
     )

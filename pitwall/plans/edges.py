@@ -207,3 +207,20 @@ def upsert_teammate_lap_deltas(
     store_dir = store_dir or new_work_dir(spark, "upsert")
     results, laps = tables(spark, data_dir, "race_results", "lap_times")
     return upsert_in_batches(spark, results, laps, store_dir, races_per_batch)
+
+
+def reconcile_race_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per archived start, laps without a time and the gap between summed laps and the archived race time.
+
+    Uses the latest version of each lap. Out: resultId, raceId, driverId, archivedMillis, lapMillis, missingLaps, differenceMillis.
+    """
+    results, laps = tables(spark, data_dir, "race_results", "lap_times")
+    starts = results.select("resultId", "raceId", "driverId", F.col("laps").alias("completed"), "milliseconds")
+    timed = deltas.latest_lap_times(laps).where("milliseconds IS NOT NULL AND lap >= 1").withColumnRenamed("milliseconds", "lapTime")
+    sums = starts.select("resultId", "raceId", "driverId", "completed").join(timed, ["raceId", "driverId"]).where("lap <= completed").groupBy("resultId").agg(
+        F.sum("lapTime").cast("bigint").alias("lapMillis"), F.count("*").alias("timed"))
+    archived = F.when(F.col("milliseconds").rlike(r"\A[0-9]{1,18}\z"), F.expr("try_cast(milliseconds AS BIGINT)"))
+    return starts.join(sums, "resultId", "left").select(
+        "resultId", "raceId", "driverId", archived.alias("archivedMillis"), "lapMillis",
+        (F.greatest(F.col("completed"), F.lit(0)) - F.coalesce("timed", F.lit(0))).cast("bigint").alias("missingLaps"),
+        (F.col("lapMillis") - archived).alias("differenceMillis"))
