@@ -11,7 +11,7 @@ counts all training texts.
 
 Counts cover all training texts and never leave the executors. Blocks of documents send
 their distinct words and pairs to one task per hash range, and get back the
-totals of those that other blocks have too.
+totals in the same order. What is sent is written so that the shuffle's own compression works well on it.
 """
 
 from __future__ import annotations
@@ -24,15 +24,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.blocks import BLOCK_BYTES, Key, block_count, block_of, packed, range_of, stretches, unpacked
+from pitwall.llm.blocks import BLOCK_BYTES, Key, block_count, block_of, range_of, stretches
 from pitwall.llm.words import Words, chunks, mix
 from pitwall.workspace import materialize, new_work_dir
 
 #: Roles of a text: counted; counted in the end but taken out to learn the weights; only scored.
 COUNTED, WEIGHED, SCORED = 0, 1, 2
 WORD, PAIR = 0, 1
-#: Added to the kind of rows that hold the upper 32 bits of total counts, for the few keys that need them.
-UPPER = 2
 #: The hash of a text's end, which is a token, and also the context of its first word.
 END = np.uint64(0x1F83D9ABFB41BD6B)
 #: Context counts fall into this many groups, by powers of two.
@@ -41,95 +39,91 @@ GROUPS = 40
 STEPS = 8
 
 
-def _tokens(texts: pa.ChunkedArray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of the words and of the pairs they end, and the number of tokens of each text.
-
-    A pair's key keeps its hash range and 32 more bits. That halves what is sent. A range holds
-    some million distinct pairs at any corpus size, so a pair shares its count with another in
-    about one of a thousand cases.
-    """
-    words, pairs, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for _, part in chunks(texts.combine_chunks()):
+def _parts(docs: pa.Table) -> Iterator[tuple[dict[int, np.ndarray], np.ndarray, np.ndarray]]:
+    """For some texts at a time: the keys of their words and of the pairs these end, tokens per text, and roles."""
+    role = docs["role"].to_numpy()
+    for start, part in chunks(docs["text"].combine_chunks()):
         found = Words(part, lower=True)
         ends = found.offsets[1:] + np.arange(len(part))
         tokens = np.full(len(found.hashes) + len(part), END, dtype=np.uint64)
         inner = np.ones(len(tokens), dtype=bool)
         inner[ends] = False
         tokens[inner] = found.hashes
-        pair = mix(np.concatenate(([END], tokens[:-1])) * np.uint64(0xD6E8FEB86659FD93) + tokens)
-        words.append(tokens)
-        pairs.append(range_of(pair, n) << np.uint64(32) | pair & np.uint64(0xFFFFFFFF))
-        sizes.append(found.counts() + 1)
-    return np.concatenate(words), np.concatenate(pairs), np.concatenate(sizes)
+        pairs = mix(np.concatenate(([END], tokens[:-1])) * np.uint64(0xD6E8FEB86659FD93) + tokens)
+        yield {WORD: tokens, PAIR: pairs}, found.counts() + 1, role[start : start + len(part)]
 
 
-def _counted(keys: np.ndarray, roles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys in order, the place of each token's key, and the counts by role (counted, weighed)."""
-    distinct, at = np.unique(keys, return_inverse=True)
-    counts = [np.bincount(at[roles == r], minlength=len(distinct)).astype(np.uint32) for r in (COUNTED, WEIGHED)]
-    return distinct, at, np.stack(counts, axis=1)
+def _distinct(docs: pa.Table, kind: int, count: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """The distinct keys of a block in order and, if asked for, how often each role has them (counted, weighed)."""
+    keys, roles = [np.empty(0, np.uint64)], [np.empty(0, np.uint8)]
+    for found, sizes, role in _parts(docs):
+        keys.append(found[kind] if count else np.unique(found[kind]))
+        roles.append(np.repeat(role.astype(np.uint8), sizes) if count else roles[0])
+    keys = np.concatenate(keys)
+    if not count:
+        return np.unique(keys), None
+    order = np.argsort(keys)
+    keys, roles = keys[order], np.concatenate(roles)[order]
+    cuts = stretches(keys)
+    sums = [np.diff(np.concatenate(([0], np.cumsum(roles == r)))[cuts]) for r in (COUNTED, WEIGHED)]
+    return keys[cuts[:-1]], np.stack(sums, axis=1)
 
 
-_SENT = "range int, block int, kind int, keys binary, counts binary"
+def _write(values: np.ndarray) -> bytes:
+    """64-bit numbers with all their first bytes in front, then all second ones: small numbers leave long runs of zeros."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _rows(ranges: np.ndarray, block, kind: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """A row for each stretch of equal ``ranges`` (or of equal ``block``, when that is an array)."""
-    cuts = stretches(ranges if np.isscalar(block) else block)
-    first = cuts[:-1]
-    bits = np.dtype(np.uint64 if kind % UPPER == WORD else np.uint32)
-    return pa.table({
-        "range": pa.array(ranges[first].astype(np.int32)),
-        "block": pa.array((np.full(len(first), block) if np.isscalar(block) else block[first]).astype(np.int32)),
-        "kind": pa.array(np.full(len(first), kind, dtype=np.int32)),
-        "keys": packed(keys.astype(bits), cuts),
-        "counts": packed(counts.astype(np.uint32).view("u8").ravel(), cuts),
-    })
+def _read(raw: pa.Scalar) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw.as_buffer(), np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
+_SENT = "range int, block int, kind int, keys binary, counts binary"
+_SENT_TYPES = pa.schema([("range", pa.int32()), ("block", pa.int32()), ("kind", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
 
 
 def _send(n: int):
-    def run(key: Key, table: pa.Table) -> pa.Table:
-        words, pairs, sizes = _tokens(table["text"], n)
-        roles = np.repeat(table["role"].to_numpy(), sizes)
+    """A block's distinct keys, as differences from the one before, and their counts, by range."""
+
+    def run(key: Key, docs: pa.Table) -> pa.Table:
         out = []
-        for kind, keys in ((WORD, words), (PAIR, pairs)):
-            distinct, _, counts = _counted(keys, roles)
-            ranges = range_of(distinct, n) if kind == WORD else distinct >> np.uint64(32)
-            out.append(_rows(ranges, key[0].as_py(), kind, distinct, counts))
-        return pa.concat_tables(out)
+        for kind in (WORD, PAIR):
+            keys, counts = _distinct(docs, kind, count=True)
+            ranges = range_of(keys, n)
+            cuts = stretches(ranges)
+            for low, high in zip(cuts[:-1], cuts[1:]):
+                steps = np.diff(keys[low:high], prepend=np.uint64(0))
+                out.append((int(ranges[low]), key[0].as_py(), kind, _write(steps), _write(counts[low:high])))
+        return pa.Table.from_pylist([dict(zip(_SENT_TYPES.names, row)) for row in out], _SENT_TYPES)
 
     return run
 
 
 def _merge(key: Key, table: pa.Table) -> pa.Table:
-    """Total counts of a range's keys, for each block whose own counts fall short of them.
+    """Total counts of a range's keys, for each block in the order of its keys.
 
     One more row, for block -1, holds how many distinct words training has in this range.
     """
     out, known = [], 0
     for kind in (WORD, PAIR):
         rows = table.filter(pc.equal(table["kind"], kind))
-        keys, sizes = unpacked(rows["keys"], np.uint64 if kind == WORD else np.uint32)
-        counts = unpacked(rows["counts"], np.uint64)[0].view(np.uint32).reshape(-1, 2)
-        blocks = np.repeat(rows["block"].to_numpy(), sizes)
-        order = np.argsort(keys, kind="stable")
-        keys, counts, blocks = keys[order], counts[order], blocks[order]
-        cuts = stretches(keys)
-        if len(keys):
-            totals = np.add.reduceat(counts.astype(np.int64), cuts[:-1], axis=0)
-            if kind == WORD:
-                known = int((totals.sum(axis=1) > 0).sum())
-            totals = np.repeat(totals, np.diff(cuts), axis=0)
-            more = (totals != counts).any(axis=1)
-            keys, totals, blocks = keys[more], totals[more], blocks[more]
-            order = np.argsort(blocks, kind="stable")
-            keys, totals, blocks = keys[order], totals[order], blocks[order]
-            ranges = np.full(len(order), key[0].as_py())
-            out.append(_rows(ranges, blocks, kind, keys, totals & 0xFFFFFFFF))
-            large = (totals >> 32).any(axis=1)
-            out.append(_rows(ranges[large], blocks[large], kind + UPPER, keys[large], totals[large] >> 32))
-    out.append(_rows(np.array([key[0].as_py()]), np.array([-1]), WORD, np.array([known]), np.zeros((1, 2))))
-    return pa.concat_tables(out)
+        if not rows.num_rows:
+            continue
+        keys = [np.cumsum(_read(v).view(np.uint64)) for v in rows["keys"]]
+        bounds = np.cumsum([0, *map(len, keys)])
+        keys = np.concatenate(keys)
+        counts = np.concatenate([_read(v) for v in rows["counts"]]).reshape(-1, 2)
+        order = np.argsort(keys)
+        cuts = stretches(keys[order])
+        del keys
+        totals = np.add.reduceat(counts[order], cuts[:-1], axis=0)
+        if kind == WORD:
+            known = int((totals.sum(axis=1) > 0).sum())
+        counts[order] = np.repeat(totals, np.diff(cuts), axis=0)
+        for i, block in enumerate(rows["block"].to_pylist()):
+            out.append((key[0].as_py(), block, kind, None, _write(counts[bounds[i] : bounds[i + 1]])))
+    out.append((key[0].as_py(), -1, WORD, None, _write(np.array([known]))))
+    return pa.Table.from_pylist([dict(zip(_SENT_TYPES.names, row)) for row in out], _SENT_TYPES)
 
 
 def _groups(context: np.ndarray) -> np.ndarray:
@@ -148,33 +142,32 @@ _TOKENS = (
 )
 
 
-def _look_up(n: int, kind: pa.DataType):
-    """Attach total counts to a block's tokens."""
+def _look_up(kind: pa.DataType):
+    """Attach total counts to a block's tokens, some texts at a time."""
+    names = ["id", "role", "n_tokens", "n_known", "log_counts", "word_counts", "pair_counts", "cells", "cell_counts"]
+    lists = pa.list_(pa.int64())
+    types = [kind, pa.int32(), pa.int64(), pa.int64(), pa.float64(), lists, lists, lists, lists]
 
     def run(key: Key, docs: pa.Table, totals: pa.Table) -> pa.Table:
-        names = ["id", "role", "n_tokens", "n_known", "log_counts", "word_counts", "pair_counts", "cells", "cell_counts"]
-        lists = pa.list_(pa.int64())
-        types = [kind, pa.int32(), pa.int64(), pa.int64(), pa.float64(), lists, lists, lists, lists]
         if key[0].as_py() == -1:  # the number of distinct words, which belongs to no document
-            known = int(unpacked(totals["keys"], np.uint64)[0].sum())
+            known = sum(int(_read(v)[0]) for v in totals["counts"])
             return pa.table([pa.array([v], t) for v, t in zip([None, -1, 0, known, 0.0, [], [], [], []], types)], names)
-        words, pairs, sizes = _tokens(docs["text"], n)
-        role = docs["role"].to_numpy()
+        totals = totals.sort_by("range")
+        distinct, counts = {}, {}
+        for k in (WORD, PAIR):
+            distinct[k], _ = _distinct(docs, k, count=False)
+            found = [_read(v) for v in totals.filter(pc.equal(totals["kind"], k))["counts"]]
+            counts[k] = np.concatenate(found or [np.empty(0, np.int64)]).reshape(-1, 2)
+        out, at = [], 0
+        for keys, sizes, role in _parts(docs):
+            rows = {k: counts[k][np.searchsorted(distinct[k], keys[k])] for k in keys}
+            out.append(described(docs["id"].slice(at, len(sizes)), rows, sizes, role))
+            at += len(sizes)
+        return pa.concat_tables(out) if out else pa.table([pa.array([], t) for t in types], names)
+
+    def described(ids: pa.ChunkedArray, counts: dict[int, np.ndarray], sizes: np.ndarray, role: np.ndarray) -> pa.Table:
+        full, kept = [counts[k].sum(axis=1) for k in (WORD, PAIR)], [counts[k][:, 0] for k in (WORD, PAIR)]
         roles = np.repeat(role, sizes)
-        full, kept = [], []
-        for k, keys in ((WORD, words), (PAIR, pairs)):
-            distinct, at, counts = _counted(keys, roles)
-            counts = counts.astype(np.int64)
-            for part in (k, k + UPPER):
-                rows = totals.filter(pc.equal(totals["kind"], part))
-                more, held = unpacked(rows["keys"], np.uint64 if k == WORD else np.uint32)
-                if k == PAIR:
-                    more = np.repeat(rows["range"].to_numpy().astype(np.uint64), held) << np.uint64(32) | more
-                found = unpacked(rows["counts"], np.uint64)[0].view(np.uint32).reshape(-1, 2).astype(np.int64)
-                places = np.searchsorted(distinct, more)
-                counts[places] = found if part == k else counts[places] + (found << 32)
-            full.append(counts.sum(axis=1)[at])
-            kept.append(counts[at, 0])
         bounds = np.concatenate(([0], np.cumsum(sizes)))
         start = bounds[:-1]
 
@@ -191,12 +184,12 @@ def _look_up(n: int, kind: pa.DataType):
             _steps(kept[1][part] / np.maximum(context, 1)) + 32768)
         cells, cell_counts = np.unique(cell, return_counts=True)
         first = np.full(len(sizes), 0)
-        first[1:] = len(cells)  # the block's cells ride on its first document
+        first[1:] = len(cells)  # these texts' cells ride on the first of them
         cell_bounds = pa.array(np.concatenate((first, [len(cells)])).astype(np.int32)) if len(sizes) else pa.array([0], pa.int32())
         offsets = pa.array(bounds.astype(np.int32))
         sums = np.add.reduceat(np.stack((full[0] > 0, np.log10(full[0] + 0.1)), axis=1), start, axis=0)
         return pa.table([
-            docs["id"], pa.array(role.astype(np.int32)), pa.array(sizes), pa.array(sums[:, 0].astype(np.int64)),
+            ids, pa.array(role.astype(np.int32)), pa.array(sizes), pa.array(sums[:, 0].astype(np.int64)),
             pa.array(sums[:, 1]), pa.ListArray.from_arrays(offsets, pa.array(full[0])),
             pa.ListArray.from_arrays(offsets, pa.array(full[1])),
             pa.ListArray.from_arrays(cell_bounds, pa.array(cells)), pa.ListArray.from_arrays(cell_bounds, pa.array(cell_counts)),
@@ -270,7 +263,7 @@ def score_texts(
     from pyspark.sql.pandas.types import to_arrow_type
 
     found = rows.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
-        _look_up(n, to_arrow_type(kind)), _TOKENS.format(kind=kind.simpleString())
+        _look_up(to_arrow_type(kind)), _TOKENS.format(kind=kind.simpleString())
     )
     tokens = materialize(found, new_work_dir(docs.sparkSession, "token-counts"), "tokens")
     sizes = tokens.agg(

@@ -118,10 +118,10 @@ def test_totals_above_32_bits_reach_every_block():
     own = ngram_lm._send(1)((pa.scalar(0),), docs)
     sent = [own]
     for block in (1, 2):  # blocks that have each key three billion times
-        counts = [np.tile(np.array([3_000_000_000, 0], np.uint32), len(c) // 8).tobytes() for c in own["counts"].to_pylist()]
+        counts = [ngram_lm._write(np.tile(np.array([3_000_000_000, 0]), len(c) // 16)) for c in own["counts"].to_pylist()]
         sent.append(own.set_column(1, "block", pa.array([block] * len(own), pa.int32())).set_column(4, "counts", pa.array(counts, pa.binary())))
     merged = ngram_lm._merge((pa.scalar(0),), pa.concat_tables(sent))
-    found = ngram_lm._look_up(1, pa.int64())((pa.scalar(0),), docs, merged.filter(pc.equal(merged["block"], 0)))
+    found = ngram_lm._look_up(pa.int64())((pa.scalar(0),), docs, merged.filter(pc.equal(merged["block"], 0)))
     assert found["word_counts"].to_pylist() == found["pair_counts"].to_pylist() == [[6_000_000_001] * 2]
 
 
