@@ -1,13 +1,13 @@
 """From raw documents to training shards.
 
 Low-quality documents go first, then all but one of each group of near
-duplicates, then documents with benchmark passages. The rest is mixed by source and dealt into shards. Each
-stage takes (spark, documents, data folder). All but the last return the columns of the documents.
+duplicates, then documents with benchmark passages. The rest is mixed by source and dealt into shards, in the order in
+which training reads them. Each stage takes (spark, documents, data folder). All but the last return the columns of the documents.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.curriculum import in_training_order, mix_sources
@@ -30,11 +30,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     Rows are compared by their texts alone, so different texts stay even if their ids are NULL or equal.
     """
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), new_work_dir(spark, "rows"), "rows")
-    groups = near_duplicate_groups(rows, id_column="_row").select("_row", "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row")
-    first = rows.select("_row", order.alias("_order")).join(groups, "_row").groupBy("component_id").agg(F.min("_order").alias("_first"))
-    return rows.join(first.select("_first._row"), "_row", "left_semi").drop("_row")
+    rows = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number"))
+    rows = materialize(rows, new_work_dir(spark, "rows"), "rows")
+    groups = near_duplicate_groups(rows.select("number", "row.text"), id_column="number").select("number", "component_id")
+    order = F.struct(F.col("row.doc_id").isNull(), "row.doc_id", F.xxhash64("row.text"), "number")
+    first = rows.select("number", order.alias("order")).join(groups, "number").groupBy("component_id").agg(F.min("order").alias("first"))
+    return rows.join(first.select("first.number"), "number", "left_semi").select("row.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,8 +51,19 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add each document's ``shard``."""
-    return docs.withColumn("shard", rendezvous_shard(F.col("doc_id"), [1.0] * SHARDS))
+    """Add each document's ``shard`` and its ``position`` in training, and sort the shards by it.
+
+    Training order is the order in which the documents are stored, so ``docs`` has to come from Parquet files. A document without
+    an id is dealt by its text. Columns of the same names are replaced.
+    """
+    stored = docs.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stored.groupBy("_file").agg(F.count("*").alias("_rows")).select(  # a row for each file
+        "_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    by_id, by_text = (rendezvous_shard(c, [1.0] * SHARDS) for c in (F.col("doc_id"), F.xxhash64("text")))
+    dealt = stored.join(starts, "_file").withColumns({
+        "position": F.col("_start") + F.col("_place"), "shard": F.when(F.col("doc_id").isNull(), by_text).otherwise(by_id)})
+    return dealt.drop("_file", "_place", "_start").repartitionByRange("shard", "position").sortWithinPartitions("shard", "position")
 
 
 STAGES = [
