@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.blocks import BLOCK_BYTES, Key, block_count, block_of, range_of, stretches
+from pitwall.llm.blocks import Key, block_count, block_of, range_of, stretches
 from pitwall.llm.words import Words, chunks, mix
 from pitwall.workspace import materialize, new_work_dir
 
@@ -35,6 +35,10 @@ WORD, PAIR = 0, 1
 END = np.uint64(0x1F83D9ABFB41BD6B)
 #: Context counts fall into this many groups, by powers of two.
 GROUPS = 40
+#: Texts whose words are scored at a time.
+SCORED_TOGETHER = 500
+#: Text in one block. A task holds a block, its distinct pairs and their counts.
+BLOCK_BYTES = 12 << 20
 #: Steps of the base-2 logarithm in which estimates are grouped to learn the weights.
 STEPS = 8
 
@@ -219,7 +223,7 @@ def mixture_weights(cells: np.ndarray, times: np.ndarray, total: int, known: int
 
 def _score(weights: np.ndarray, total: int, known: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, SCORED_TOGETHER) for whole in batches for at in range(0, whole.num_rows, SCORED_TOGETHER)):
             size = batch["n_tokens"].to_numpy()
             bounds = np.concatenate(([0], np.cumsum(size)))
             word, pair = (batch[c].flatten().to_numpy() for c in ("word_counts", "pair_counts"))

@@ -57,8 +57,9 @@ class _Texts:
     def _echo(self, back: int) -> np.ndarray:
         """The share of words that equal the one ``back`` places before."""
         hashes = self.words.hashes
+        owner = self.words.owner()
         same = np.zeros(len(hashes))
-        same[back:] = hashes[back:] == hashes[:-back]
+        same[back:] = (hashes[back:] == hashes[:-back]) & (owner[back:] == owner[:-back])
         return _per_text(same, self.words.offsets) / np.maximum(self.n_words, 1)
 
     def votes(self) -> np.ndarray:
@@ -67,6 +68,7 @@ class _Texts:
         mark = _MARK[data]
         double = mark.copy()
         double[1:] &= mark[:-1]
+        double[self.bounds[:-1][np.diff(self.bounds) > 0]] = False  # nothing stands before a text's first character
         capital, symbol, stop, marks, doubles = (
             _per_text(kind, self.bounds) / words for kind in (_CAPITAL[data], _SYMBOL[data], _STOP[data], mark, double))
         echo = self._echo(2)
@@ -78,10 +80,13 @@ class _Texts:
         return out
 
     def buckets(self) -> np.ndarray:
-        """For each byte, the bucket of the four characters' shapes from there on."""
+        """For each byte, the bucket of the four characters' shapes from there on, zero beyond the text's end."""
         shape = np.concatenate((_SHAPE[self.words.data], np.zeros(3, np.uint64)))
         n = len(shape) - 3
-        grams = shape[:n] | shape[1 : n + 1] << np.uint64(8) | shape[2 : n + 2] << np.uint64(16) | shape[3:] << np.uint64(24)
+        left = np.repeat(self.bounds[1:], np.diff(self.bounds)) - np.arange(n)
+        grams = shape[:n].copy()
+        for i in range(1, 4):
+            grams |= np.where(left > i, shape[i : n + i], np.uint64(0)) << np.uint64(8 * i)
         return (mix(grams) >> np.uint64(64 - BITS)).astype(np.int64)
 
 

@@ -20,3 +20,11 @@ def test_rows_are_judged_by_their_texts_not_their_ids(spark, tmp_path):
     mixed = count(corpus_pipeline.mix(spark, clean, str(tmp_path)))
     assert mixed.keys() <= count(clean).keys() and all(n <= 2 * count(clean)[r] for r, n in mixed.items())
     assert sum(n for r, n in mixed.items() if r[1]) in (8, 9)  # six texts of equal length, read one and a half times
+
+
+def test_a_whole_run_keeps_the_training_order(spark, data_root):
+    out = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
+    rows = out.select("shard", "position", "doc_id", "text").collect()
+    assert rows and sorted(r.position for r in rows) == list(range(len(rows)))
+    assert {r.shard for r in rows} <= set(range(24)) and len({(r.doc_id, r.shard) for r in rows}) == len({r.doc_id for r in rows})
+    assert all(r.text.split() for r in rows)
