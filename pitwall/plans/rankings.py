@@ -9,6 +9,7 @@ from pitwall.operators import lookup, ranking
 from pitwall.operators.graph import connected_components
 from pitwall.plans.common import stored_edges, tables
 from pitwall.plans.comparisons import roster_problems
+from pitwall.sources.csv import read_csv
 from pitwall.sources.sinks import write_parquet_zstd, write_ranking_csv
 from pitwall.sources.tables import path_exists
 from pitwall.workspace import new_work_dir
@@ -202,7 +203,7 @@ def write_ranking_csv_job(
 
 def read_ranking_csv(spark: SparkSession, path: str) -> DataFrame:
     """A written ranking CSV read back with its text as written, in file order."""
-    return spark.read.option("header", True).schema("driverRef string, meanPosition double").csv(path)
+    return read_csv(spark, path, schema="driverRef string, meanPosition double")
 
 
 def rank_all_rosters(

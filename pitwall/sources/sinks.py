@@ -15,7 +15,7 @@ def write_ranking_csv(ranking: DataFrame, path: str) -> None:
     """Write driverRef,meanPosition as one CSV file with a header, best first.
 
     Rows are ordered by meanPosition, then driverId. A ranking has one row per
-    roster member, so one task sorts and writes it. Labels keep their spaces.
+    roster member, so one task sorts and writes it. Labels keep their spaces; a quote mark is doubled, as ``read_csv`` expects.
     """
     (
         ranking.coalesce(1)
@@ -23,6 +23,7 @@ def write_ranking_csv(ranking: DataFrame, path: str) -> None:
         .select("driverRef", "meanPosition")
         .write.mode("overwrite")
         .option("header", True)
+        .option("escape", '"')
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -141,3 +141,10 @@ def test_ranking_csv_keeps_labels_and_order(spark, scratch_dir):
     write_ranking_csv(ranking, f"{scratch_dir}/ranking.csv")
     got = [tuple(r) for r in read_ranking_csv(spark, f"{scratch_dir}/ranking.csv").collect()]
     assert got == [("tersø", 0.5), ("Abc", 1.0), (" abc ", 1.0), (None, 2.0), ('a "b", c', 3.0)]
+
+
+def test_ranking_csv_keeps_quotes_commas_and_backslashes(spark, scratch_dir):
+    labels = ['a "b"', '"', "c, d", "e\\f", 'g\\"h', "i\\"]
+    rows = [(i, label, float(i)) for i, label in enumerate(labels)]
+    write_ranking_csv(spark.createDataFrame(rows, "driverId bigint, driverRef string, meanPosition double"), f"{scratch_dir}/quoted.csv")
+    assert [r.driverRef for r in read_ranking_csv(spark, f"{scratch_dir}/quoted.csv").collect()] == labels
