@@ -151,23 +151,17 @@ def validate_race_results(spark: SparkSession, data_dir: str, out_dir: str | Non
     return spark.read.parquet(path)
 
 
-def lap_feed_issues(lap_times: DataFrame, results: DataFrame) -> DataFrame:
-    """Per (raceId, driverId, lap) key, each problem of the lap feed.
+def counted_lap_rows(lap_times: DataFrame) -> DataFrame:
+    """The distinct rows of the lap feed, each with its number of ``copies``."""
+    return lap_times.groupBy(*lap_times.columns).agg(F.count(F.lit(1)).alias("copies"))
 
-    'repeated': two rows equal in every column; 'corrected': more than one
-    milliseconds value (NULL counts); 'beyond_laps': lap above the laps of every
-    results row of that race and driver; 'no_entry': no results row for the race
-    and driver; 'null_time': a row with NULL milliseconds. rows counts the key's
-    lap rows. Out: raceId, driverId, lap, issue, rows.
 
-    Lap rows are dealt once, by race and driver, which serves both counts and the join.
-    """
+def counted_lap_issues(counted: DataFrame, results: DataFrame) -> DataFrame:
+    """The problems named in ``lap_feed_issues``, from the distinct lap rows and their ``copies``."""
     key = ["raceId", "driverId", "lap"]
-    all_cols = lap_times.columns
-    exact = lap_times.repartition("raceId", "driverId").groupBy(*all_cols).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = exact.groupBy(*key).agg(
-        F.sum("_copies").alias("rows"),
-        F.max("_copies").alias("_maxcopies"),
+    per_key = counted.groupBy(*key).agg(
+        F.sum("copies").alias("rows"),
+        F.max("copies").alias("_maxcopies"),
         F.min("milliseconds").alias("_least"),
         F.max("milliseconds").alias("_most"),
         F.max(F.col("milliseconds").isNull().cast("int")).alias("_nulltime"),
@@ -189,6 +183,20 @@ def lap_feed_issues(lap_times: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
+def lap_feed_issues(lap_times: DataFrame, results: DataFrame) -> DataFrame:
+    """Per (raceId, driverId, lap) key, each problem of the lap feed.
+
+    'repeated': two rows equal in every column; 'corrected': more than one
+    milliseconds value (NULL counts); 'beyond_laps': lap above the laps of every
+    results row of that race and driver; 'no_entry': no results row for the race
+    and driver; 'null_time': a row with NULL milliseconds. rows counts the key's
+    lap rows. Out: raceId, driverId, lap, issue, rows.
+
+    Lap rows are dealt once, by race and driver, which serves both counts and the join.
+    """
+    return counted_lap_issues(counted_lap_rows(lap_times.repartition("raceId", "driverId")), results)
+
+
 def validate_lap_times(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lap feed problems per lap key, written to a quarantine table and read back."""
     out_dir = out_dir or new_work_dir(spark, "lap-quarantine")

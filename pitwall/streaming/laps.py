@@ -1,17 +1,12 @@
 """A clean lap table kept current from the timing feed.
 
 The clean table holds one row per lap key (raceId, driverId, lap), the latest
-version by recordedAt, and is partitioned by raceId. Each micro-batch is an
-upsert: its rows are reduced to one per key, merged with the stored rows of the
-races it touches, and only those race partitions are replaced. Keeping the
-latest version is idempotent and order-free, so a correction wins however late
-it arrives, an older version arriving after a newer one never replaces it, and
-a replayed batch changes nothing.
-
-The merged rows of a batch are first committed to a staging folder. A replay
-after a failure during the partition replacement reuses that staging copy, so a
-race whose partition was half replaced is restored from it rather than merged
-from the damaged table.
+version by recordedAt. Each micro-batch is reduced to one row per key and added
+as a run (see ``runs``); runs merge as they grow, and a reader takes the
+latest version over all of them. Keeping the latest version is idempotent and
+order-free, so a correction wins however late it arrives, an older version
+arriving after a newer one never replaces it, and a replayed batch changes
+nothing.
 """
 
 from __future__ import annotations
@@ -19,42 +14,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.operators.deltas import latest_lap_versions
-from pitwall.sources.tables import path_exists
+from pitwall.streaming.runs import add_batch, live_runs, read_runs
 
 LAP_SCHEMA = (
     "raceId bigint, driverId bigint, lap int, position int, time string, milliseconds int, recordedAt timestamp"
 )
 LAP_COLUMNS = ["raceId", "driverId", "lap", "position", "time", "milliseconds", "recordedAt"]
-
-
-def _delete_own(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+LAP_KEY = ["raceId", "driverId", "lap"]
 
 
 def upsert_laps(spark: SparkSession, batch: DataFrame, store_dir: str, batch_id: int) -> None:
     """Merge one batch of feed rows into the clean table under ``store_dir``."""
-    table_dir = f"{store_dir}/laps"
-    staged = f"{store_dir}/staging/batch={batch_id}"
-    if not path_exists(spark, f"{staged}/_SUCCESS"):
-        incoming = latest_lap_versions(batch.select(*LAP_COLUMNS))
-        merged = incoming
-        if path_exists(spark, table_dir):
-            touched = incoming.select("raceId").distinct()
-            stored = spark.read.schema(LAP_SCHEMA).parquet(table_dir).join(touched, "raceId", "left_semi")
-            merged = latest_lap_versions(stored.select(*LAP_COLUMNS).unionByName(incoming))
-        merged.write.mode("overwrite").option("compression", "zstd").parquet(staged)
-    (
-        spark.read.schema(LAP_SCHEMA).parquet(staged)
-        .repartition("raceId")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "zstd")
-        .partitionBy("raceId")
-        .parquet(table_dir)
-    )
-    _delete_own(spark, staged)
+    add_batch(batch.select(*LAP_COLUMNS), f"{store_dir}/laps", batch_id, LAP_SCHEMA, LAP_KEY, latest_lap_versions)
 
 
 def merge_lap_corrections(
@@ -87,7 +58,6 @@ def merge_lap_corrections(
 
 def current_laps(spark: SparkSession, store_dir: str) -> DataFrame:
     """The clean lap table: one row per (raceId, driverId, lap), its latest version."""
-    table_dir = f"{store_dir}/laps"
-    if not path_exists(spark, table_dir):
-        return spark.createDataFrame([], LAP_SCHEMA)
-    return spark.read.schema(LAP_SCHEMA).parquet(table_dir).select(*LAP_COLUMNS)
+    runs = live_runs(spark, f"{store_dir}/laps")
+    laps = read_runs(spark, runs, LAP_SCHEMA)
+    return latest_lap_versions(laps) if len(runs) > 1 else laps
