@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.components import connected_components
@@ -100,3 +100,22 @@ def rating_errors(race_deltas: DataFrame, replicates: int = 200, seed: int = 42)
         "laps", F.try_divide("delta", "laps").alias("deltaPerLap")))
     return ratings.groupBy(F.col("driverId.id").alias("driverId")).agg(
         F.when(F.count("*") > 1, F.stddev_samp("rating")).alias("standardError"))
+
+
+def car_pace(laps: DataFrame) -> DataFrame:
+    """How far each car was from the rest of its field, its driver's own pace taken out.
+
+    laps: raceId, lap, componentId, constructorId, driverId and pace, one row per car and lap. Each pace is compared
+    with that of every other driver of the same component in another constructor's car on the same lap. Sums over the lap's
+    field give the same total as the single comparisons, so these are never listed.
+    Out: raceId, constructorId, comparisons, gap (their sum).
+    """
+    field = ["raceId", "lap", "componentId"]
+    team, driver = Window.partitionBy(*field, "constructorId"), Window.partitionBy(*field, "driverId")
+    over = lambda what: what.over(Window.partitionBy(*field)) - what.over(team) - what.over(driver)
+    others = laps.select(
+        "raceId", "constructorId", "pace",
+        (over(F.count("*")) + 1).alias("n"),  # the car itself is in both its team and its driver's cars
+        (over(F.sum("pace")) + F.col("pace")).alias("total"))
+    return others.where("n > 0").groupBy("raceId", "constructorId").agg(
+        F.sum("n").alias("comparisons"), F.sum(F.col("n") * F.col("pace") - F.col("total")).alias("gap"))

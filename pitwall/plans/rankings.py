@@ -11,10 +11,11 @@ from pitwall.plans.common import stored_edges, tables
 from pitwall.plans.comparisons import roster_problems
 from pitwall.sources.csv import read_csv
 from pitwall.sources.sinks import write_parquet_zstd, write_ranking_csv
-from pitwall.sources.tables import path_exists
+from pitwall.streaming.versions import complete_children
 from pitwall.workspace import new_work_dir
 
 BLOCKING = ("no_teammate_data", "disconnected")
+RANKING_SCHEMA = "rosterId bigint, driverId bigint, driverRef string, meanPosition double"
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:
@@ -206,6 +207,15 @@ def read_ranking_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, schema="driverRef string, meanPosition double")
 
 
+def _stored_rankings(spark: SparkSession, rankings_dir: str) -> DataFrame:
+    """The rankings of every finished group."""
+    groups = [path for _, path in complete_children(spark, rankings_dir, "group=")]
+    if not groups:
+        return spark.createDataFrame([], RANKING_SCHEMA)
+    return spark.read.schema(RANKING_SCHEMA).option("basePath", rankings_dir).parquet(*groups).select(
+        "rosterId", "driverId", "driverRef", "meanPosition")
+
+
 def rank_all_rosters(
     spark: SparkSession,
     data_dir: str,
@@ -213,39 +223,41 @@ def rank_all_rosters(
     seed: int = 42,
     out_dir: str | None = None,
     edges_path: str | None = None,
+    problems_path: str | None = None,
+    group_size: int = 10_000,
 ) -> DataFrame:
     """Rank every roster that can be ranked; list skipped rosters in a side table.
 
-    Rankings are appended per roster under ``out_dir/rankings`` (partitioned by
-    rosterId). A rerun with the same ``out_dir`` ranks only rosters without a
-    stored ranking, so finished rosters are never rewritten.
+    Rosters are ranked in groups of about ``group_size``. A group counts once all of it is written, under
+    ``out_dir/rankings/group=<number>/rosterId=<id>``. After a stop, a rerun with the same ``out_dir`` ranks the
+    rosters of unfinished groups and leaves finished ones as they are. ``problems_path`` names the side table of
+    ``validate_rosters`` for these rosters; without it, the rosters are checked here.
     Out: rosterId, driverId, driverRef, meanPosition.
     """
     out_dir = out_dir or new_work_dir(spark, "rank-all")
     rosters, drivers = tables(spark, data_dir, "rosters", "drivers")
     edges = stored_edges(spark, data_dir, out_dir, edges_path)
-    problems = _stored(roster_problems(rosters, drivers, edges), f"{out_dir}/roster_problems")
-    skipped = problems.where(F.col("problem").isin(*BLOCKING))
-    write_parquet_zstd(skipped, f"{out_dir}/skipped_rosters")
-    rankings_path = f"{out_dir}/rankings"
-    todo = rosters.join(skipped.select("rosterId").distinct(), "rosterId", "left_anti")
-    if path_exists(spark, rankings_path):
-        finished = spark.read.parquet(rankings_path).select("rosterId").distinct()
-        todo = todo.join(finished, "rosterId", "left_anti")
-    members = ranking.roster_members(todo)
-    if not members.isEmpty():
-        tables_ = roster_tables(members, edges, f"{out_dir}/batch")
-        means = ranking.mean_positions(tables_, trials, seed)
-        ranked = lookup.resolve_ids_to_refs(means, drivers, "driverId", "driverRef")
-        (
-            ranked.select("rosterId", "driverId", "driverRef", "meanPosition")
-            .write.mode("append")
-            .option("compression", "zstd")
-            .partitionBy("rosterId")
-            .parquet(rankings_path)
-        )
-    if not path_exists(spark, rankings_path):
-        return spark.createDataFrame([], "rosterId bigint, driverId bigint, driverRef string, meanPosition double")
-    return spark.read.parquet(rankings_path).select(
-        F.col("rosterId").cast("bigint"), "driverId", "driverRef", "meanPosition"
+    problems = (
+        spark.read.parquet(problems_path) if problems_path
+        else _stored(roster_problems(rosters, drivers, edges), f"{out_dir}/roster_problems")
     )
+    skipped = _stored(problems.where(F.col("problem").isin(*BLOCKING)), f"{out_dir}/skipped_rosters")
+    rankings_dir = f"{out_dir}/rankings"
+    finished = _stored_rankings(spark, rankings_dir).select("rosterId").union(skipped.select("rosterId")).distinct()
+    todo = ranking.roster_members(rosters.join(finished, "rosterId", "left_anti"))
+    groups = -(-todo.count() // group_size)
+    if groups:
+        swaps = roster_tables(todo, edges, new_work_dir(spark, "rank-groups"))
+        done = [number for number, _ in complete_children(spark, rankings_dir, "group=")]
+        for group in range(groups):
+            members = swaps.where(F.pmod(F.xxhash64("rosterId"), F.lit(groups)) == group)
+            means = ranking.mean_positions(members, trials, seed)
+            ranked = lookup.resolve_ids_to_refs(means, drivers, "driverId", "driverRef")
+            (
+                ranked.select("rosterId", "driverId", "driverRef", "meanPosition")
+                .write.mode("overwrite")
+                .option("compression", "zstd")
+                .partitionBy("rosterId")
+                .parquet(f"{rankings_dir}/group={max(done, default=-1) + 1 + group}")
+            )
+    return _stored_rankings(spark, rankings_dir)
