@@ -17,6 +17,8 @@ from pitwall.workspace import materialize, new_work_dir
 
 #: What separates words: ASCII characters other than letters and digits.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Parts into which the postings of each word are dealt, so that a very common word is not left to one task.
+PARTS = 16
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -61,8 +63,12 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
         .where("terms[0].frequency > 0")
         .select("id", F.col("terms")[0].alias("rare"), F.get("terms", F.lit(1)).alias("next"))
     )
+    folder = new_work_dir(index.sparkSession, "phrases")
+    ranked = materialize(ranked, folder, "ranked")  # its size is known from here on, and tells Spark how to join it
     wanted = ranked.select(F.explode(F.array("rare.term", "next.term")).alias("term")).where("term is not null").distinct()
-    postings = materialize(index.join(wanted, "term"), new_work_dir(index.sparkSession, "phrases"), "rare-postings")
+    wanted = wanted.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    parted = index.withColumn("part", F.pmod(F.xxhash64("doc"), F.lit(PARTS)).cast("int"))
+    postings = materialize(parted.join(wanted, ["term", "part"]).drop("part"), folder, "rare-postings")
     first = ranked.join(postings, F.col("rare.term") == F.col("term")).select(
         "id", "next", "doc", (F.col("position") - F.col("rare.offset")).alias("start"))
     second = postings.select(F.col("term").alias("near"), F.col("doc").alias("at"), F.col("position").alias("there"))
@@ -73,7 +79,8 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
         both = first.join(second, keys & (F.abs(expected - F.col("there")) <= slop), "left_semi")
     else:
         both = first.join(second, keys & (expected == F.col("there")), "left_semi")
-    return both.select("id", "doc", "start").union(alone).join(distinct, "id").select("doc", "start", "phrase")
+    places = both.select("id", "doc", "start").union(alone).distinct()  # rows that repeat a text give each place once
+    return places.join(distinct, "id").select("doc", "start", "phrase")
 
 
 def _holds(words: Column, start: Column, phrase: Column, slop: int) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm import curriculum, decontamination, line_rules, near_duplicates, ngram_lm, perspectives, quality
 from pitwall.llm import repeated_text, sharding, url_filter
+from pitwall.workspace import new_work_dir
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
@@ -278,3 +279,12 @@ def test_urls(spark):
 ])
 def test_an_empty_table_gives_no_rows(docs, operator):
     assert operator(docs.limit(0)).count() == 0
+
+
+def test_a_passage_in_repeated_rows_has_one_place(spark):
+    docs = spark.createDataFrame([(1, "so one two three four ends")] * 5 + [(2, "one two three")], "doc_id long, text string")
+    phrases = spark.createDataFrame([(["one", "two", "three"],), (["three", "four"],)], "phrase array<string>")
+    terms = spark.createDataFrame([(t,) for t in ("one", "two", "three", "four")], "term string")
+    index = decontamination.build_index(docs, terms, new_work_dir(spark, "repeated-rows"))
+    places = decontamination.find_phrases(index, phrases).collect()
+    assert sorted((r.doc, r.start, len(r.phrase)) for r in places) == [(1, 1, 3), (1, 3, 2), (2, 0, 3)]
