@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators import lookup
+from pitwall.operators import lookup, spelling
 from pitwall.plans.common import tables
 from pitwall.sources.sinks import write_parquet_zstd as store
 from pitwall.sources.tables import open_table
-from pitwall.workspace import new_work_dir
+from pitwall.workspace import materialize, new_work_dir
 
 
 def driver_ref_to_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +50,17 @@ def write_parquet_zstd(
     target = target or f"{new_work_dir(spark, 'store')}/{name}"
     store(open_table(spark, data_dir, name), target)
     return spark.read.parquet(target)
+
+
+def suggest_driver_refs(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+    """The driver probably meant by every requested label that matches none, so that failed requests can be put right.
+
+    ``requests`` counts the requests that name the label. The other columns are NULL where no driver's label is
+    within ``max_distance`` edits. Out: typedRef, requests, driverId, suggestedRef, distance.
+    """
+    asked, drivers = tables(spark, data_dir, "comparison_requests", "drivers")
+    labels = asked.select(F.explode(F.array_distinct(F.array("fromRef", "toRef"))).alias("typedRef")).where("typedRef IS NOT NULL")
+    failed = labels.groupBy("typedRef").agg(F.count("*").alias("requests")).join(
+        drivers.select(F.col("driverRef").alias("typedRef")), "typedRef", "left_anti")
+    failed = materialize(failed, new_work_dir(spark, "driver-labels"), "failed")
+    return failed.join(spelling.nearest_labels(failed, drivers, max_distance), "typedRef", "left")

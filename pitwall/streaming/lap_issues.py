@@ -42,7 +42,8 @@ def report_batch(spark: SparkSession, batch: DataFrame, results: DataFrame, stor
     for c in LAP_KEY:
         same_lap &= F.col(c).eqNullSafe(F.col(f"_{c}"))
     in_range = F.col("raceId").isNull() | F.col("raceId").between(F.lit(low), F.lit(high))
-    issues = counted_lap_issues(received.where(in_range).join(touched, same_lap, "left_semi"), results)
+    same = _add_copies(received.where(in_range).join(touched, same_lap, "left_semi"))  # copies may lie in several runs
+    issues = counted_lap_issues(same, results)
     add_batch(issues, f"{store_dir}/issues", batch_id, ISSUE_SCHEMA, LAP_KEY, _highest_counts)
 
 

@@ -43,8 +43,11 @@ def brute_issues(rows):
     return sorted(out, key=repr)
 
 
-@pytest.mark.parametrize("cuts", [1, 3, 8])
-def test_problems_do_not_depend_on_how_the_feed_is_cut(spark, scratch_dir, cuts):
+@pytest.mark.parametrize("merged", [True, False])
+@pytest.mark.parametrize("cuts", [1, 5])
+def test_problems_do_not_depend_on_how_the_feed_is_cut(spark, scratch_dir, monkeypatch, cuts, merged):
+    if not merged:
+        monkeypatch.setattr(runs, "_due", lambda _: 1)
     results = spark.createDataFrame(RESULTS, RESULTS_SCHEMA)
     rows = feed()
     store = f"{scratch_dir}/store"
