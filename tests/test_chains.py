@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.operators import chains, graph
+from pitwall.workspace import new_work_dir
 from tests.conftest import edge_frame
 
 
@@ -87,3 +88,23 @@ def test_simple_paths_contain_chain_paths(spark):
     pairs = spark.createDataFrame([(1, 4)], "source bigint, target bigint")
     simple = sorted(tuple(r["path"]) for r in chains.simple_paths(pairs, edges).collect())
     assert simple == [(2, 3, 4), (2, 4), (3, 2, 4), (3, 4)]
+
+
+def test_a_driver_with_very_many_teammates_is_never_followed(spark, monkeypatch):
+    # made up: driver 1 has 400 teammates, 2 and 3 among them, and 2 also reaches 3 through 900 and through 901, 902
+    monkeypatch.setattr(graph, "FEW_EDGES", 2)
+    edges = edge_frame(spark, [(1, i, 10, 1) for i in range(2, 402)] + [(2, 900, 20, 3), (900, 3, 20, 3), (2, 901, 5, 2), (901, 902, 5, 2), (902, 3, 5, 2)])
+    pairs = spark.createDataFrame([(2, 3, 2)], "source int, target int, extraHops int")
+    reached = graph.meet_in_the_middle(pairs.withColumnRenamed("extraHops", "kmax"), edges, new_work_dir(spark, "hub"), stop_beside=True)[1]
+    assert reached.count() == 6
+    (row,) = chains.compare_pairs(pairs, edges).collect()
+    assert (row["hops"], row["delta"]) == (2, (0 * 10 + 6 * 20 + 6 * 5) / 35)
+
+
+def test_simple_paths_of_tables_with_int_ids(spark):
+    edges = edge_frame(spark, [(1, 2, 10, 1), (2, 3, 10, 1), (1, 3, 10, 1), (3, 4, 10, 1)])
+    edges = edges.withColumns({c: edges[c].cast("int") for c in ("driverId", "rivalId")})
+    pairs = spark.createDataFrame([(1, 4), (4, 1), (2, 1)], "source int, target int")
+    got = {(r["source"], r["target"], tuple(r["path"]), r["hops"]) for r in chains.simple_paths(pairs, edges).collect()}
+    assert got == {(1, 4, (3, 4), 2), (1, 4, (2, 3, 4), 3), (4, 1, (3, 1), 2), (4, 1, (3, 2, 1), 3), (2, 1, (1,), 1), (2, 1, (3, 1), 2)}
+    assert {r["delta"] for r in chains.compare_pairs(pairs.selectExpr("*", "0 AS extraHops"), edges).collect()} == {2.0, -2.0, -1.0}
