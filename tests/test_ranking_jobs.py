@@ -84,3 +84,11 @@ def test_a_stopped_run_keeps_finished_groups_and_ranks_the_rest(spark, data, scr
     assert rows(run(7)) == expected(RANKED)  # nothing is left, so another seed changes nothing
     skipped = spark.read.parquet(f"{scratch_dir}/out/skipped_rosters")
     assert rows(skipped.select("rosterId", "driverId", "otherId")) == {(3, 1, 8), (5, 77, None)}
+
+
+def test_labels_that_are_not_given_come_from_the_tables(spark, data):
+    edges = f"{data}/edges"
+    (row,) = comparisons.compare_drivers_by_ref(spark, data, edges_path=edges).collect()
+    assert (row["fromRef"], row["toRef"]) == ("ann", 'b "2"')
+    ranked = rankings.rank_ref_list(spark, data, trials=TRIALS, edges_path=edges)
+    assert rows(ranked) == {r[1:] for r in expected([1])}
