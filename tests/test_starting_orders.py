@@ -4,9 +4,11 @@ import hashlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pitwall.functions import starts
 from pitwall.functions.bubble import sort_trials
+from pitwall.operators import ranking
 
 
 def test_hashes_are_those_of_md5():
@@ -36,3 +38,10 @@ def test_a_block_is_sorted_as_each_trial_alone(n):
                 if swap[order[j], order[j + 1]]:
                     order[j], order[j + 1] = order[j + 1], order[j]
     assert sort_trials(orders, swap).tolist() == expected
+
+
+def test_each_roster_gets_blocks_for_its_own_trials(spark):
+    rosters = spark.createDataFrame([(1, 1), (2, ranking.BLOCK_TRIALS + 1)], "rosterId bigint, needed bigint")
+    rows = ranking._blocks(rosters, F.col("needed")).orderBy("rosterId", "block").select("rosterId", "low", "high").collect()
+    size = ranking.BLOCK_TRIALS
+    assert [tuple(r) for r in rows] == [(1, 0, 1), (2, 0, size), (2, size, size + 1)]
