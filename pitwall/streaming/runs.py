@@ -19,8 +19,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-#: Bytes of a file in a merged run, about.
-FILE_BYTES = 256 << 20
+#: Bytes of a file in a merged run, about. A task sorts the rows of one file, which take some ten times as much memory.
+FILE_BYTES = 32 << 20
 
 
 class Run(NamedTuple):
