@@ -61,7 +61,7 @@ def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     starts = stored.groupBy("_file").agg(F.count("*").alias("_rows")).select(  # a row for each file
         "_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
     by_id, by_text = (rendezvous_shard(c, [1.0] * SHARDS) for c in (F.col("doc_id"), F.xxhash64("text")))
-    dealt = stored.join(starts, "_file").withColumns({
+    dealt = stored.join(F.broadcast(starts), "_file").withColumns({  # so the texts are shuffled once, to sort them
         "position": F.col("_start") + F.col("_place"), "shard": F.when(F.col("doc_id").isNull(), by_text).otherwise(by_id)})
     return dealt.drop("_file", "_place", "_start").repartitionByRange("shard", "position").sortWithinPartitions("shard", "position")
 

@@ -1,6 +1,8 @@
 """The stages of the corpus pipeline on rows whose ids are missing or repeated."""
 
 import collections
+import contextlib
+import io
 
 import corpus_pipeline
 
@@ -28,3 +30,10 @@ def test_a_whole_run_keeps_the_training_order(spark, data_root):
     assert rows and sorted(r.position for r in rows) == list(range(len(rows)))
     assert {r.shard for r in rows} <= set(range(24)) and len({(r.doc_id, r.shard) for r in rows}) == len({r.doc_id for r in rows})
     assert all(r.text.split() for r in rows)
+
+
+def test_dealing_into_shards_shuffles_the_texts_once(spark, tmp_path):
+    spark.range(20).selectExpr("id AS doc_id", "repeat('word ', 9) AS text").write.parquet(f"{tmp_path}/docs")
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        corpus_pipeline.shard(spark, spark.read.parquet(f"{tmp_path}/docs"), str(tmp_path)).explain()
+    assert "BroadcastHashJoin" in plan.getvalue() and "SortMergeJoin" not in plan.getvalue()
