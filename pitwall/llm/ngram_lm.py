@@ -35,10 +35,10 @@ WORD, PAIR = 0, 1
 END = np.uint64(0x1F83D9ABFB41BD6B)
 #: Context counts fall into this many groups, by powers of two.
 GROUPS = 40
-#: Texts whose words are scored at a time.
-SCORED_TOGETHER = 500
 #: Text in one block. A task holds a block, its distinct pairs and their counts.
 BLOCK_BYTES = 12 << 20
+#: Ranges of the key space for each full block. All counts of one range meet in one task, about a third as many as a block sends.
+RANGES_PER_BLOCK = 3
 #: Steps of the base-2 logarithm in which estimates are grouped to learn the weights.
 STEPS = 8
 
@@ -140,22 +140,39 @@ def _steps(ratio: np.ndarray) -> np.ndarray:
         return np.where(ratio > 0, np.rint(np.log2(ratio) * STEPS), -32768).astype(np.int64)
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts by bytes as ``_write`` does, compressed. Spark hands many texts at once to a task, so their size matters."""
+    return pa.compress(_write(counts), codec="zstd", asbytes=True)
+
+
+def _unpacked(raw: bytes, size: int) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(pa.decompress(raw, 8 * size, codec="zstd"), np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
+#: A row for some texts: a value of each, the counts of all their tokens, and what they add to the totals.
 _TOKENS = (
-    "id {kind}, role int, n_tokens bigint, n_known bigint, log_counts double, "
-    "word_counts array<bigint>, pair_counts array<bigint>, cells array<bigint>, cell_counts array<bigint>"
+    "ids array<{kind}>, roles array<int>, n_tokens array<bigint>, n_known array<bigint>, log_counts array<double>, "
+    "word_counts binary, pair_counts binary, cells array<bigint>, cell_counts array<bigint>, trained bigint, kept bigint, known bigint"
 )
 
 
 def _look_up(kind: pa.DataType):
     """Attach total counts to a block's tokens, some texts at a time."""
-    names = ["id", "role", "n_tokens", "n_known", "log_counts", "word_counts", "pair_counts", "cells", "cell_counts"]
-    lists = pa.list_(pa.int64())
-    types = [kind, pa.int32(), pa.int64(), pa.int64(), pa.float64(), lists, lists, lists, lists]
+    longs = pa.list_(pa.int64())
+    schema = pa.schema([
+        ("ids", pa.list_(kind)), ("roles", pa.list_(pa.int32())), ("n_tokens", longs), ("n_known", longs), ("log_counts", pa.list_(pa.float64())),
+        ("word_counts", pa.binary()), ("pair_counts", pa.binary()), ("cells", longs), ("cell_counts", longs),
+        ("trained", pa.int64()), ("kept", pa.int64()), ("known", pa.int64())])
+
+    def row(lists: list, words: bytes, pairs: bytes, cells: list, *sums: int) -> pa.Table:
+        whole = lambda values, type: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, type.value_type))
+        columns = [*lists, words, pairs, *cells, *sums]
+        return pa.table([whole(v, t) if pa.types.is_list(t) else pa.array([v], t) for v, t in zip(columns, schema.types)], schema)
 
     def run(key: Key, docs: pa.Table, totals: pa.Table) -> pa.Table:
         if key[0].as_py() == -1:  # the number of distinct words, which belongs to no document
             known = sum(int(_read(v)[0]) for v in totals["counts"])
-            return pa.table([pa.array([v], t) for v, t in zip([None, -1, 0, known, 0.0, [], [], [], []], types)], names)
+            return row([[]] * 5, b"", b"", [[], []], 0, 0, known)
         totals = totals.sort_by("range")
         distinct, counts = {}, {}
         for k in (WORD, PAIR):
@@ -165,11 +182,11 @@ def _look_up(kind: pa.DataType):
         out, at = [], 0
         for keys, sizes, role in _parts(docs):
             rows = {k: counts[k][np.searchsorted(distinct[k], keys[k])] for k in keys}
-            out.append(described(docs["id"].slice(at, len(sizes)), rows, sizes, role))
+            out.append(described(docs["id"].slice(at, len(sizes)).combine_chunks(), rows, sizes, role))
             at += len(sizes)
-        return pa.concat_tables(out) if out else pa.table([pa.array([], t) for t in types], names)
+        return pa.concat_tables(out) if out else schema.empty_table()
 
-    def described(ids: pa.ChunkedArray, counts: dict[int, np.ndarray], sizes: np.ndarray, role: np.ndarray) -> pa.Table:
+    def described(ids: pa.Array, counts: dict[int, np.ndarray], sizes: np.ndarray, role: np.ndarray) -> pa.Table:
         full, kept = [counts[k].sum(axis=1) for k in (WORD, PAIR)], [counts[k][:, 0] for k in (WORD, PAIR)]
         roles = np.repeat(role, sizes)
         bounds = np.concatenate(([0], np.cumsum(sizes)))
@@ -187,17 +204,10 @@ def _look_up(kind: pa.DataType):
         cell = (_groups(context) << 40) + ((_steps(kept[0][part]) + 32768) << 20) + (
             _steps(kept[1][part] / np.maximum(context, 1)) + 32768)
         cells, cell_counts = np.unique(cell, return_counts=True)
-        first = np.full(len(sizes), 0)
-        first[1:] = len(cells)  # these texts' cells ride on the first of them
-        cell_bounds = pa.array(np.concatenate((first, [len(cells)])).astype(np.int32)) if len(sizes) else pa.array([0], pa.int32())
-        offsets = pa.array(bounds.astype(np.int32))
         sums = np.add.reduceat(np.stack((full[0] > 0, np.log10(full[0] + 0.1)), axis=1), start, axis=0)
-        return pa.table([
-            ids, pa.array(role.astype(np.int32)), pa.array(sizes), pa.array(sums[:, 0].astype(np.int64)),
-            pa.array(sums[:, 1]), pa.ListArray.from_arrays(offsets, pa.array(full[0])),
-            pa.ListArray.from_arrays(offsets, pa.array(full[1])),
-            pa.ListArray.from_arrays(cell_bounds, pa.array(cells)), pa.ListArray.from_arrays(cell_bounds, pa.array(cell_counts)),
-        ], names)
+        return row(
+            [ids, role.astype(np.int32), sizes, sums[:, 0].astype(np.int64), sums[:, 1]], _packed(full[0]), _packed(full[1]),
+            [cells, cell_counts], int(sizes[role != SCORED].sum()), int(sizes[role == COUNTED].sum()), 0)
 
     return run
 
@@ -223,19 +233,20 @@ def mixture_weights(cells: np.ndarray, times: np.ndarray, total: int, known: int
 
 def _score(weights: np.ndarray, total: int, known: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(at, SCORED_TOGETHER) for whole in batches for at in range(0, whole.num_rows, SCORED_TOGETHER)):
-            size = batch["n_tokens"].to_numpy()
+        for batch, i in ((batch, i) for batch in batches for i in range(batch.num_rows)):
+            ids, role, size, known_tokens, log_counts = (batch[c][i].values for c in ("ids", "roles", "n_tokens", "n_known", "log_counts"))
+            size = size.to_numpy()
             bounds = np.concatenate(([0], np.cumsum(size)))
-            word, pair = (batch[c].flatten().to_numpy() for c in ("word_counts", "pair_counts"))
+            word, pair = (_unpacked(batch[c][i].as_py(), int(bounds[-1])) for c in ("word_counts", "pair_counts"))
             context = np.empty_like(word)
             context[1:] = word[:-1]
             context[bounds[:-1]] = word[bounds[1:] - 1]
             mixed = weights[_groups(context)]
             chance = mixed[:, 0] * pair / np.maximum(context, 1) + mixed[:, 1] * word / max(total, 1) + mixed[:, 2] / (known + 1)
             yield pa.RecordBatch.from_arrays([
-                batch["id"], pa.array(batch["role"].to_numpy() == SCORED), batch["n_tokens"], batch["n_known"],
+                ids, pa.array(role.to_numpy() == SCORED), pa.array(size), known_tokens,
                 pa.array(np.full(len(size), total)),
-                pa.array(batch["log_counts"].to_numpy() - size * np.log10(total + 0.1 * (known + 1))),
+                pa.array(log_counts.to_numpy() - size * np.log10(total + 0.1 * (known + 1))),
                 pa.array(np.add.reduceat(np.log10(chance), bounds[:-1])),
             ], ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
@@ -255,7 +266,8 @@ def score_texts(
     A NULL or empty text is just its end. A NULL in ``held_out`` means true. Without any training text
     all words are equally likely. A tenth of the training texts, by a hash of the id, serves to learn the weights.
     """
-    n = block_count(docs, text_column, block_bytes)
+    ranges = block_count(docs, text_column, block_bytes // RANGES_PER_BLOCK)
+    n = max(-(-ranges // RANGES_PER_BLOCK), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     weighed = F.pmod(F.xxhash64(F.lit("weights"), id_column), F.lit(10)) == 0
     rows = docs.select(
         F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"),
@@ -263,24 +275,20 @@ def score_texts(
         block_of(n, id_column, text_column).alias("block"),
     )
     kind = rows.schema["id"].dataType
-    totals = rows.groupBy("block").applyInArrow(_send(n), _SENT).groupBy("range").applyInArrow(_merge, _SENT)
+    totals = rows.groupBy("block").applyInArrow(_send(ranges), _SENT).groupBy("range").applyInArrow(_merge, _SENT)
     from pyspark.sql.pandas.types import to_arrow_type
 
     found = rows.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
         _look_up(to_arrow_type(kind)), _TOKENS.format(kind=kind.simpleString())
     )
     tokens = materialize(found, new_work_dir(docs.sparkSession, "token-counts"), "tokens")
-    sizes = tokens.agg(
-        F.sum(F.when(F.col("role").isin(COUNTED, WEIGHED), F.col("n_tokens"))), F.sum(F.when(F.col("role") == -1, F.col("n_known")))
-    ).first()
-    total, known = sizes[0] or 0, sizes[1] or 0
-    left = tokens.where(F.col("role") == COUNTED).agg(F.sum("n_tokens")).first()[0] or 0
+    total, left, known = (n or 0 for n in tokens.agg(F.sum("trained"), F.sum("kept"), F.sum("known")).first())
     cells = (
         tokens.select(F.explode(F.arrays_zip("cells", "cell_counts")).alias("c"))
         .groupBy("c.cells").agg(F.sum("c.cell_counts").alias("times")).toPandas()  # bounded: three estimates in steps
     )
     weights = mixture_weights(cells["cells"].to_numpy(np.int64), cells["times"].to_numpy(np.float64), left, known)
-    return tokens.where("role >= 0").select("id", "role", "n_tokens", "n_known", "log_counts", "word_counts", "pair_counts").mapInArrow(
+    return tokens.where("size(ids) > 0").drop("cells", "cell_counts", "trained", "kept", "known").mapInArrow(
         _score(weights, total, known),
         f"id {kind.simpleString()}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
     ).withColumnRenamed("id", id_column)

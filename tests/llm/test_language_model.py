@@ -34,3 +34,10 @@ def test_scores_are_those_of_a_plain_model(spark, monkeypatch, block_bytes):
             a, b, c = share[min(words[before].bit_length(), ngram_lm.GROUPS - 1)]
             score += math.log10(a * pairs[before, word] / max(words[before], 1) + b * words[word] / total + c / (len(words) + 1))
         assert got[i].score == pytest.approx(score) and got[i].n_known == sum(words[w] > 0 for w in t)
+
+
+def test_packed_counts_are_small_and_exact():
+    counts = np.array([0, 1, 5, 1 << 40, 3] * 2000)
+    raw = ngram_lm._packed(counts)
+    assert len(raw) < counts.nbytes / 10 and (ngram_lm._unpacked(raw, len(counts)) == counts).all()
+    assert ngram_lm._unpacked(ngram_lm._packed(counts[:0]), 0).size == 0
