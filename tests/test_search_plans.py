@@ -6,7 +6,7 @@ import io
 import pytest
 
 from pitwall import workspace
-from pitwall.operators import chains, graph
+from pitwall.operators import chains, components, graph
 from tests.conftest import edge_frame
 
 
@@ -27,5 +27,25 @@ def test_no_step_of_a_search_broadcasts(spark, scratch_dir, monkeypatch, search)
 
     monkeypatch.setattr(graph, "materialize", explained)
     monkeypatch.setattr(chains, "materialize", explained)
+    monkeypatch.setattr(components, "materialize", explained)
     explained(search(spark.read.parquet(f"{scratch_dir}/pairs"), spark.read.parquet(f"{scratch_dir}/edges")), scratch_dir, "found")
     assert len(plans) > 3 and not [plan for plan in plans if "Broadcast" in plan]
+
+
+def test_a_search_follows_no_pair_for_longer_than_it_needs(spark, scratch_dir, monkeypatch):
+    """Drivers 1 to 12 and 21 to 32 form two lines: no chain joins 6 and 26, and 1 and 2 are teammates."""
+    lines = edge_frame(spark, [(d, d + 1, 5, 0.1) for first in (1, 21) for d in range(first, first + 11)])
+    pairs = spark.createDataFrame([(6, 26), (1, 2), (1, 9)], "source bigint, target bigint")
+    levels = {}
+
+    def kept(df, work_dir, name):
+        table = workspace.materialize(df, work_dir, name)
+        if name.startswith("ends-"):
+            levels[name] = {(r["source"], r["target"]) for r in table.select("source", "target").distinct().collect()}
+        return table
+
+    monkeypatch.setattr(graph, "materialize", kept)
+    found = {(r["source"], r["target"]): r["hops"] for r in graph.pair_hops(pairs, lines).collect()}
+    assert found == {(6, 26): None, (1, 2): 1, (1, 9): 8}
+    assert not any((6, 26) in level for level in levels.values())
+    assert levels["ends-4"] == {(1, 9)}
